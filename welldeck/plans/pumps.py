@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welldeck.functions.columns import day_of
-from welldeck.operators.cleaning import adjust_range, flag_anomalies
+from welldeck.models import regression
+from welldeck.models.isolation import IsolationForestModel, fit_isolation_forest
+from welldeck.operators.cleaning import adjust_range, drop_incomplete, flag_anomalies, label_horizon
+from welldeck.operators.ordering import latest_rows
 from welldeck.operators.joins import failure_windows, join_failures, sized_broadcast
 from welldeck.plans.common import store_root
 from welldeck.sources.raw import RawTables
@@ -18,6 +21,9 @@ from welldeck.sources.store import publish_one
 SENSOR_COLUMNS = RAW_SCHEMAS["pump_sensors"].fieldNames()
 FAILURE_MART_COLUMNS = SENSOR_COLUMNS + ["vibration_z", "is_anomaly", "failure_ts", "hours_to_failure"]
 PUMP_FEATURES = ["vibration_mm_s", "temperature_c", "current_a", "rpm"]
+PREDICTION_MART_COLUMNS = FAILURE_MART_COLUMNS + ["failed_within_48h", "anomaly_score",
+                                                  "is_anomaly_iso", "risk_score"]
+RISK_TREES = 50
 
 
 # ---------------------------------------------------------------- builders
@@ -100,6 +106,118 @@ def correct_sensor_range(spark: SparkSession, source_dir: str, well_id: str = "W
     return adjust_range(readings, "well_id", well_id, start, end, offsets)
 
 
+# ---------------------------------------------------------------- models
+
+class PumpModels:
+    """Isolation forest and failure-risk forest over the failure mart of one feed folder.
+
+    The isolation forest flags the most isolated 5% of rows; the risk forest is a
+    50-tree regression forest on the 48-hour failure label, predicted on the
+    rows it was fit on. Both are saved under ``<store>/models``.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, store: str | None = None, seed: int = 42):
+        self.spark = spark
+        self.raw = RawTables(spark, source_dir)
+        self.root = store_root(spark, store)
+        self.iso_path = f"{self.root}/models/isolation_forest"
+        self.risk_path = f"{self.root}/models/failure_risk"
+        self.seed = seed
+        self._flagged = None
+        self._predictions = None
+
+    def training_rows(self) -> DataFrame:
+        mart = build_mart_failures(self.raw.pump_sensors, self.raw.pump_failures)
+        return label_horizon(drop_incomplete(mart, PUMP_FEATURES))
+
+    def isolation(self) -> DataFrame:
+        """Training rows scored and flagged by a freshly fit, saved isolation forest."""
+        if self._flagged is None:
+            model, flagged = fit_isolation_forest(self.training_rows(), PUMP_FEATURES,
+                                                  ["id", "failure_ts"], trees=100, max_samples=256,
+                                                  contamination=0.05, seed=self.seed)
+            model.save(self.spark, self.iso_path)
+            self._flagged = flagged
+        return self._flagged
+
+    def predictions(self) -> DataFrame:
+        """The failure predictions mart rows."""
+        if self._predictions is None:
+            flagged = self.isolation()
+            risk = regression.fit_forest(flagged, PUMP_FEATURES, "failed_within_48h", RISK_TREES,
+                                         self.seed, prediction="risk_score")
+            regression.save(risk, self.risk_path)
+            self._predictions = regression.predict(risk, flagged).select(*PREDICTION_MART_COLUMNS)
+        return self._predictions
+
+
+def score_readings(spark: SparkSession, readings: DataFrame, iso_path: str, risk_path: str) -> DataFrame:
+    """Score complete readings with the saved isolation forest (and its cut) and risk forest."""
+    iso = IsolationForestModel.load(spark, iso_path)
+    risk = regression.load(risk_path)
+    complete = drop_incomplete(readings, PUMP_FEATURES)
+    return regression.predict(risk, iso.transform(complete))
+
+
+def build_anomaly_timeline(predictions: DataFrame) -> DataFrame:
+    return predictions.select("id", "failure_ts", "ts", "pump_id", "vibration_mm_s", "temperature_c",
+                              "is_anomaly_iso", "risk_score").orderBy("ts", "id", F.col("failure_ts").asc_nulls_first())
+
+
+def build_pump_vibration(predictions: DataFrame, pump_id: str) -> DataFrame:
+    return (predictions.where(F.col("pump_id") == F.lit(pump_id))
+            .select("id", "failure_ts", "ts", "vibration_mm_s")
+            .orderBy("ts", "id", F.col("failure_ts").asc_nulls_first()))
+
+
+def build_pump_risk(predictions: DataFrame) -> DataFrame:
+    return predictions.groupBy("pump_id").agg(F.count(F.lit(1)).alias("rows"),
+                                              F.avg("risk_score").alias("avg_risk"),
+                                              F.max("risk_score").alias("max_risk"))
+
+
+def build_pump_latest_readings(predictions: DataFrame, pump_id: str, n: int = 10) -> DataFrame:
+    rows = predictions.where(F.col("pump_id") == F.lit(pump_id)).select(
+        "id", "failure_ts", "ts", "vibration_mm_s", "temperature_c", "is_anomaly_iso", "risk_score")
+    newest = [F.col("ts").desc(), F.col("id").desc(), F.col("failure_ts").desc_nulls_last()]
+    oldest = [F.col("ts").asc(), F.col("id").asc(), F.col("failure_ts").asc_nulls_first()]
+    return latest_rows(rows, newest, n, oldest)
+
+
+def mart_failure_predictions(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Failure mart rows with the 48-hour label, isolation flag and risk score, published to the store."""
+    models = PumpModels(spark, source_dir, store)
+    return publish_one(spark, models.root, "mart_failure_predictions", models.predictions())
+
+
+def pump_isolation_anomalies(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """The 5% most isolated pump readings by an isolation forest (saved)."""
+    flagged = PumpModels(spark, source_dir, store).isolation()
+    return flagged.select("id", "failure_ts", "anomaly_score", "is_anomaly_iso")
+
+
+def anomaly_timeline(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Scored pump readings over time for the anomaly chart."""
+    return build_anomaly_timeline(PumpModels(spark, source_dir, store).predictions())
+
+
+def pump_vibration(spark: SparkSession, source_dir: str, pump_id: str = "P-W-000003",
+                   store: str | None = None) -> DataFrame:
+    """One pump's vibration over time."""
+    return build_pump_vibration(PumpModels(spark, source_dir, store).predictions(), pump_id)
+
+
+def pump_risk(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Mean and maximum failure risk per pump."""
+    return build_pump_risk(PumpModels(spark, source_dir, store).predictions())
+
+
+def pump_latest_readings(spark: SparkSession, source_dir: str, pump_id: str = "P-W-000003",
+                         n: int = 10, store: str | None = None) -> DataFrame:
+    """One pump's n most recent scored readings, oldest first."""
+    return build_pump_latest_readings(PumpModels(spark, source_dir, store).predictions(), pump_id, n)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 FLAGGED_READINGS_CTES = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -64,3 +66,25 @@ def shared_dir(spark: SparkSession) -> str:
 def default_store(spark: SparkSession) -> str:
     """Root of the package's published outputs inside the shared folder."""
     return f"{shared_dir(spark)}/welldeck"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on every executor's Python workers.
+
+    Python UDFs and ``applyInPandas`` functions refer to package code by module
+    name; the package is zipped once per application and added with ``addPyFile``,
+    as for any ``--py-files`` dependency.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="welldeck-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "welldeck"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="welldeck")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
