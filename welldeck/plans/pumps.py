@@ -159,6 +159,21 @@ def score_readings(spark: SparkSession, readings: DataFrame, iso_path: str, risk
     return regression.predict(risk, iso.transform(complete))
 
 
+def score_new_pump_readings(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Score pump readings with the saved isolation forest and risk forest, without retraining.
+
+    The models are read from ``<store>/models``; a store that has none gets them
+    fitted once (as the failure predictions job does) before scoring.
+    """
+    from welldeck.sources import files
+    models = PumpModels(spark, source_dir, store)
+    if not (files.exists(spark, f"{models.iso_path}/meta") and files.exists(spark, models.risk_path)):
+        models.predictions()
+    readings = RawTables(spark, source_dir).pump_sensors
+    scored = score_readings(spark, readings, models.iso_path, models.risk_path)
+    return scored.select("id", "anomaly_score", "is_anomaly_iso", "risk_score")
+
+
 def build_anomaly_timeline(predictions: DataFrame) -> DataFrame:
     return predictions.select("id", "failure_ts", "ts", "pump_id", "vibration_mm_s", "temperature_c",
                               "is_anomaly_iso", "risk_score").orderBy("ts", "id", F.col("failure_ts").asc_nulls_first())
