@@ -34,11 +34,13 @@ def _bracket_filter(c: Column, lo, hi) -> Column:
 
 
 def kth_values(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int],
-               max_bracket_rows: int = MAX_BRACKET_ROWS,
-               accuracy: int = SKETCH_ACCURACY) -> dict[str, dict[int, float]]:
+               max_bracket_rows: int = MAX_BRACKET_ROWS, accuracy: int = SKETCH_ACCURACY,
+               initial_pivots: dict[str, list] | None = None) -> dict[str, dict[int, float]]:
     """Exact k-th smallest non-NULL values (1-based ranks) for several columns at once.
 
-    ``counts`` holds each column's non-NULL count. Returns ``{col: {rank: value}}``.
+    ``counts`` holds each column's non-NULL count; ``initial_pivots`` may supply
+    sketch pivots for the first round, taken over the whole column. Returns
+    ``{col: {rank: value}}``.
     """
     state = {}
     for col, rs in ranks.items():
@@ -53,17 +55,22 @@ def kth_values(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int
         if not open_cols:
             break
         # Pass 1: sketch pivots inside each column's current bracket.
-        aggs, probes = [], {}
-        for col in open_cols:
+        aggs = []
+        given = {c: initial_pivots[c] for c in open_cols
+                 if initial_pivots and initial_pivots.get(c) and state[c]["lo"] is None
+                 and state[c]["margin"] == 2.0 / accuracy}
+        for col in [c for c in open_cols if c not in given]:
             s = state[col]
             c = F.col(col)
             inside = F.when(_bracket_filter(c, s["lo"], s["hi"]), c)
             local_lo = (s["ranks"][0] - s["below"] - 1) / s["inside"]
             local_hi = (s["ranks"][-1] - s["below"]) / s["inside"]
             qs = [max(0.0, local_lo - s["margin"]), min(1.0, local_hi + s["margin"])]
-            probes[col] = qs
             aggs.append(F.percentile_approx(inside, qs, accuracy).alias(col))
-        pivots = df.agg(*aggs).first()
+        pivots = dict(given)
+        if aggs:
+            row = df.agg(*aggs).first()
+            pivots.update({c: row[c] for c in open_cols if c not in given})
         # Pass 2: exact counts below and inside the proposed brackets.
         aggs = []
         for col in open_cols:
@@ -128,14 +135,21 @@ def non_null_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], q: float,
-                    interpolation: str = "midpoint",
-                    counts: dict[str, int] | None = None) -> dict[str, float | None]:
+                    interpolation: str = "midpoint") -> dict[str, float | None]:
     """Exact quantile ``q`` of each column, NULLs skipped; NULL for an empty column.
 
     ``interpolation='midpoint'`` with q=0.5 is the median (the mean of the two
     middle values for an even count); ``'linear'`` is NumPy's default percentile.
+    The first pass takes each column's count together with sketch pivots around
+    ``q``, so a column that fits the fetch bound costs two passes, a larger one three.
     """
-    counts = counts or non_null_counts(df, cols)
+    margin = 2.0 / SKETCH_ACCURACY
+    probes = [max(0.0, q - margin), min(1.0, q + margin)]
+    first = df.agg(*[F.count(c).alias(f"{c}__n") for c in cols],
+                   *[F.percentile_approx(c, probes, SKETCH_ACCURACY).alias(f"{c}__p")
+                     for c in cols]).first()
+    counts = {c: first[f"{c}__n"] for c in cols}
+    pivots = {c: first[f"{c}__p"] for c in cols}
     ranks = {}
     for col in cols:
         n = counts[col]
@@ -143,7 +157,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], q: float,
             continue
         pos = q * (n - 1)
         ranks[col] = [math.floor(pos) + 1, math.ceil(pos) + 1]
-    values = kth_values(df, ranks, counts)
+    values = kth_values(df, ranks, counts, initial_pivots=pivots)
     out: dict[str, float | None] = {}
     for col in cols:
         n = counts[col]

@@ -11,7 +11,7 @@ from welldeck.operators import audits
 from welldeck.operators.audits import apply_defaults, audit_unique, rule_violations, table_keys
 from welldeck.operators.merge import drop_repeats
 from welldeck.operators.ordering import add_position
-from welldeck.operators.stats import exact_medians, non_null_counts
+from welldeck.operators.stats import exact_medians
 from welldeck.operators.timeseries import late_arrivals as late_arrival_counts
 from welldeck.operators.timeseries import missing_hours
 from welldeck.plans.common import store_root
@@ -38,12 +38,11 @@ def build_column_profile(frames: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for table, cols in PROFILED.items():
         df = frames[table].select(*[F.col(c).cast("double").alias(c) for c in cols])
-        stats = df.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd"))
-                         .alias(c) for c in cols]).first()
-        counts = non_null_counts(df, cols)
+        stats = df.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
+                                  F.stddev_samp(c).alias("sd")).alias(c) for c in cols]).first()
         medians = exact_medians(df, cols)
         for c in cols:
-            rows.append((table, c, counts[c], stats[c]["mean"], stats[c]["sd"], medians[c]))
+            rows.append((table, c, stats[c]["n"], stats[c]["mean"], stats[c]["sd"], medians[c]))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, n bigint, mean double, sd double, median double")
 
