@@ -143,11 +143,21 @@ def exact_quantiles(df: DataFrame, cols: list[str], q: float,
     The first pass takes each column's count together with sketch pivots around
     ``q``, so a column that fits the fetch bound costs two passes, a larger one three.
     """
+    return exact_quantiles_with(df, cols, q, interpolation)[0]
+
+
+def exact_quantiles_with(df: DataFrame, cols: list[str], q: float, interpolation: str = "midpoint",
+                         extra: dict[str, Column] | None = None):
+    """``exact_quantiles`` plus other aggregates computed in its first pass.
+
+    Returns (quantiles by column, first-pass row holding the ``extra`` aggregates).
+    """
     margin = 2.0 / SKETCH_ACCURACY
     probes = [max(0.0, q - margin), min(1.0, q + margin)]
     first = df.agg(*[F.count(c).alias(f"{c}__n") for c in cols],
                    *[F.percentile_approx(c, probes, SKETCH_ACCURACY).alias(f"{c}__p")
-                     for c in cols]).first()
+                     for c in cols],
+                   *[agg.alias(name) for name, agg in (extra or {}).items()]).first()
     counts = {c: first[f"{c}__n"] for c in cols}
     pivots = {c: first[f"{c}__p"] for c in cols}
     ranks = {}
@@ -171,7 +181,37 @@ def exact_quantiles(df: DataFrame, cols: list[str], q: float,
             out[col] = lo_v + (pos - math.floor(pos)) * (hi_v - lo_v)
         else:
             out[col] = lo_v if lo_v == hi_v else (lo_v + hi_v) / 2.0
-    return out
+    return out, first
+
+
+def moments_aggs(col: str) -> dict[str, Column]:
+    """Aggregates from which the mean and sd of ``col`` after a constant fill follow."""
+    return {f"{col}__cnt": F.count(col), f"{col}__all": F.count(F.lit(1)),
+            f"{col}__avg": F.avg(col), f"{col}__var": F.var_samp(col)}
+
+
+def filled_mean_and_sd(row, col: str, fill: float | None) -> tuple[float | None, float | None]:
+    """Mean and sample sd of ``col`` once its NULLs take ``fill``, from ``moments_aggs``.
+
+    The non-NULL values and the filled copies are pooled with the parallel
+    variance formula (Chan, Golub and LeVeque), so no pass over the filled
+    column is needed.
+    """
+    n1, total = row[f"{col}__cnt"], row[f"{col}__all"]
+    m1, v1 = row[f"{col}__avg"], row[f"{col}__var"]
+    n0 = total - n1 if fill is not None else 0
+    n = n1 + n0
+    if n == 0 or (n1 == 0 and fill is None):
+        return None, None
+    if n1 == 0:
+        return float(fill), (0.0 if n > 1 else None)
+    m2 = (v1 or 0.0) * (n1 - 1)
+    if n0:
+        mean = (n1 * m1 + n0 * fill) / n
+        m2 += (m1 - fill) ** 2 * n1 * n0 / n
+    else:
+        mean = m1
+    return mean, (math.sqrt(m2 / (n - 1)) if n > 1 else None)
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:

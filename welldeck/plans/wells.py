@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welldeck.operators.aggregates import daily_telemetry, well_averages
-from welldeck.operators.cleaning import drop_outliers, fill_constant, fill_median
+from welldeck.operators.cleaning import fill_constant, zscore_keep
 from welldeck.operators.joins import join_targets
 from welldeck.operators.ordering import add_position, average_rank, best_and_worst, top_k
+from welldeck.operators.stats import exact_quantiles_with, filled_mean_and_sd, moments_aggs
 from welldeck.plans.common import store_root
 from welldeck.sources.raw import RawTables
 from welldeck.sources.store import publish_one
@@ -31,11 +32,17 @@ def build_clean_telemetry(telemetry: DataFrame, z: float = 3.0) -> DataFrame:
     """Median-fill the four measures, zero missing downtime, drop flow outliers.
 
     Fills come first, so filled values move the outlier statistics, as in the
-    original pipeline; an outlier takes its whole row.
+    original pipeline; an outlier takes its whole row. The flow statistics after
+    filling are pooled from raw moments gathered in the medians' first pass, so
+    the fact table is scanned for statistics two or three times, not more.
     """
-    filled = fill_median(telemetry, TELEMETRY_MEASURES)
+    medians, first = exact_quantiles_with(telemetry, TELEMETRY_MEASURES, 0.5,
+                                          extra=moments_aggs("flow_rate_tpd"))
+    mean, sd = filled_mean_and_sd(first, "flow_rate_tpd", medians["flow_rate_tpd"])
+    filled = telemetry.withColumns({
+        c: F.coalesce(F.col(c), F.lit(m)) for c, m in medians.items() if m is not None})
     filled = fill_constant(filled, {"downtime_min": 0})
-    return drop_outliers(filled, "flow_rate_tpd", z)
+    return filled.where(zscore_keep("flow_rate_tpd", mean, sd, z))
 
 
 def build_well_daily(telemetry: DataFrame) -> DataFrame:
@@ -44,7 +51,12 @@ def build_well_daily(telemetry: DataFrame) -> DataFrame:
 
 
 def build_well_kpi_from_daily(daily: DataFrame) -> DataFrame:
-    kpi = well_averages(daily)
+    """Per-well means of the daily rollup, ranked by flow.
+
+    The per-well table (one row per well) is checkpointed before ranking, whose
+    statistics passes then read it instead of recomputing it from the fact table.
+    """
+    kpi = well_averages(daily).checkpoint(eager=True)
     return average_rank(kpi, "avg_flow_tpd", name="rank_flow", descending=True).select(*KPI_COLUMNS)
 
 
