@@ -89,8 +89,16 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
     return out.select(*[c for c in schema.fieldNames() if c in out.columns])
 
 
+def known_wells(wells: DataFrame) -> DataFrame:
+    """Distinct well ids of the register as ``_known``, marked for broadcast when small enough."""
+    return sized_broadcast(wells.select(F.col("well_id").alias("_known")).distinct())
+
+
 def rule_violations(df: DataFrame, table: str, wells: DataFrame | None) -> DataFrame:
-    """``df`` with a ``reasons`` array: every source-schema rule the row breaks (empty if none)."""
+    """``df`` with a ``reasons`` array: every source-schema rule the row breaks (empty if none).
+
+    ``wells`` is the register, or the output of ``known_wells`` to share one checked broadcast.
+    """
     key = key_column(table)
     checks: list[Column] = []
     for c in REQUIRED[table]:
@@ -100,7 +108,7 @@ def rule_violations(df: DataFrame, table: str, wells: DataFrame | None) -> DataF
             checks.append(F.when(F.char_length(c) > MAX_LENGTHS[c], F.lit(f"too_long:{c}")))
     staged = df
     if wells is not None and "well_id" in df.columns and table != "wells":
-        known = sized_broadcast(wells.select(F.col("well_id").alias("_known")).distinct())
+        known = wells if wells.columns == ["_known"] else known_wells(wells)
         staged = staged.join(known, staged["well_id"] == known["_known"], "left")
         checks.append(F.when(F.col("well_id").isNotNull() & F.col("_known").isNull(),
                              F.lit("unknown_well")))

@@ -11,7 +11,7 @@ from welldeck.operators import audits
 from welldeck.operators.audits import apply_defaults, audit_unique, rule_violations, table_keys
 from welldeck.operators.merge import drop_repeats
 from welldeck.operators.ordering import add_position
-from welldeck.operators.stats import exact_medians
+from welldeck.operators.stats import exact_quantiles_with
 from welldeck.operators.timeseries import late_arrivals as late_arrival_counts
 from welldeck.operators.timeseries import missing_hours
 from welldeck.plans.common import store_root
@@ -38,11 +38,12 @@ def build_column_profile(frames: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for table, cols in PROFILED.items():
         df = frames[table].select(*[F.col(c).cast("double").alias(c) for c in cols])
-        stats = df.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
-                                  F.stddev_samp(c).alias("sd")).alias(c) for c in cols]).first()
-        medians = exact_medians(df, cols)
+        extra = {f"{c}__stats": F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
+                                         F.stddev_samp(c).alias("sd")) for c in cols}
+        medians, first = exact_quantiles_with(df, cols, 0.5, extra=extra)
         for c in cols:
-            rows.append((table, c, stats[c]["n"], stats[c]["mean"], stats[c]["sd"], medians[c]))
+            st = first[f"{c}__stats"]
+            rows.append((table, c, st["n"], st["mean"], st["sd"], medians[c]))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, n bigint, mean double, sd double, median double")
 
@@ -93,9 +94,10 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str, store: str | N
     """
     raw = RawTables(spark, source_dir)
     root = f"{store_root(spark, store)}/quarantine"
+    register = audits.known_wells(raw["wells"])
     tagged = {}
     for t in RAW_TABLES:
-        checked = rule_violations(raw[t], t, raw["wells"] if t in WELL_CHILDREN else None)
+        checked = rule_violations(raw[t], t, register if t in WELL_CHILDREN else None)
         tagged[t] = checked.withColumn(
             "status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("valid")))
     for t, df in tagged.items():
