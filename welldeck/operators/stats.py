@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
-MAX_BRACKET_ROWS = 1_000_000
+MAX_BRACKET_ROWS = 50_000
 
 
 def mean_and_sd(df: DataFrame, col: str) -> tuple[float | None, float | None]:

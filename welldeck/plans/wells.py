@@ -131,9 +131,14 @@ def mart_ml_dataset(spark: SparkSession, source_dir: str, store: str | None = No
     return publish_one(spark, store_root(spark, store), "mart_ml_dataset", ds)
 
 
+def build_well_means(telemetry: DataFrame) -> DataFrame:
+    """The KPI mart's per-well means without the rank, for outputs that do not show it."""
+    return well_averages(build_well_daily(telemetry))
+
+
 def top_wells(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k wells with the highest average daily flow."""
-    return build_top_wells(build_well_kpi(RawTables(spark, source_dir).telemetry), k)
+    return build_top_wells(build_well_means(RawTables(spark, source_dir).telemetry), k)
 
 
 def well_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,7 +148,7 @@ def well_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def best_and_worst_wells(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wells with the highest and the lowest average flow."""
-    return build_best_and_worst(build_well_kpi(RawTables(spark, source_dir).telemetry))
+    return build_best_and_worst(build_well_means(RawTables(spark, source_dir).telemetry))
 
 
 def pressure_flow_heatmap(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
