@@ -105,3 +105,26 @@ class RawTables:
         """Expose every raw table as a temporary view under its own name."""
         for table in RAW_SCHEMAS:
             self[table].createOrReplaceTempView(table)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, dbtable: str | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Read raw ``table`` from a database over JDBC under its declared schema.
+
+    With ``partition_column`` (a numeric key such as ``id``) and its bounds, the
+    read is split into ``num_partitions`` range queries that executors run in
+    parallel. Timestamps without zone are read as zoneless timestamps.
+    """
+    reader = (spark.read.format("jdbc").option("url", url)
+              .option("dbtable", dbtable or f"raw.{table}")
+              .option("preferTimestampNTZ", "true"))
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism)))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    df = reader.load()
+    return load_typed(df.toDF(*[c.lower() for c in df.columns]), table)
