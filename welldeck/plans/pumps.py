@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welldeck.functions.columns import day_of
+from welldeck.functions.columns import day_of, hours_between
 from welldeck.models import regression
 from welldeck.models.isolation import IsolationForestModel, fit_isolation_forest
 from welldeck.operators.cleaning import adjust_range, drop_incomplete, flag_anomalies, label_horizon
@@ -66,6 +66,30 @@ def build_failure_precursors(readings: DataFrame, failures: DataFrame, hours: in
                     "max_vibration_48h"))
 
 
+def build_failure_lead_time(readings: DataFrame, failures: DataFrame, hours: int = 168) -> DataFrame:
+    """Per failure: the earliest flagged reading of its pump in the preceding window and the lead.
+
+    A reading is flagged by the global vibration z-score (|z| > 2.5). ``lead_hours``
+    is the failure time minus that reading's time; both are NULL when no flagged
+    reading falls in [failure_ts - hours, failure_ts].
+    """
+    flagged = (build_flagged_readings(readings).where(F.col("is_anomaly"))
+               .select("pump_id", "ts", day_of("ts").alias("_day")))
+    windows = failure_windows(failures.select("failure_id", "pump_id", "failure_ts"), hours)
+    windows = sized_broadcast(windows.select(
+        "failure_id", F.col("pump_id").alias("_f_pump"), F.col("failure_ts").alias("_f_ts"),
+        "_start", F.col("_day").alias("_f_day")))
+    first = (flagged.join(windows, (flagged["pump_id"] == windows["_f_pump"])
+                          & (flagged["_day"] == windows["_f_day"])
+                          & (flagged["ts"] >= windows["_start"])
+                          & (flagged["ts"] <= windows["_f_ts"]), "inner")
+             .groupBy("failure_id").agg(F.min("ts").alias("first_flag_ts")))
+    return (failures.select("failure_id", "pump_id", "failure_ts")
+            .join(first, "failure_id", "left")
+            .select("failure_id", "pump_id", "failure_ts", "first_flag_ts",
+                    hours_between("first_flag_ts", "failure_ts").alias("lead_hours")))
+
+
 def build_vibration_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per pump: exact count of vibration values and sketch p50, p95, p99 (rank error <= n/accuracy)."""
     v = readings.where(F.col("vibration_mm_s").isNotNull())
@@ -91,6 +115,12 @@ def failure_precursors(spark: SparkSession, source_dir: str, hours: int = 48) ->
     return build_failure_precursors(raw.pump_sensors, raw.pump_failures, hours)
 
 
+def pump_failure_lead_time(spark: SparkSession, source_dir: str, hours: int = 168) -> DataFrame:
+    """How long before each failure its pump first showed a flagged vibration reading."""
+    raw = RawTables(spark, source_dir)
+    return build_failure_lead_time(raw.pump_sensors, raw.pump_failures, hours)
+
+
 def pump_vibration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of vibration per pump."""
     return build_vibration_percentiles(RawTables(spark, source_dir).pump_sensors)
@@ -264,6 +294,17 @@ FROM pump_failures pf LEFT JOIN flagged f
   ON f.pump_id = pf.pump_id AND f.ts >= pf.failure_ts - INTERVAL 48 HOUR AND f.ts <= pf.failure_ts
 GROUP BY 1, 2, 3"""
 
+PUMP_FAILURE_LEAD_TIME_SQL = f"""WITH {FLAGGED_READINGS_CTES},
+first AS (
+  SELECT pf.failure_id, min(f.ts) AS first_flag_ts
+  FROM pump_failures pf JOIN flagged f
+    ON f.pump_id = pf.pump_id AND f.ts >= pf.failure_ts - INTERVAL 168 HOUR AND f.ts <= pf.failure_ts
+  WHERE abs(f.vibration_z) > 2.5
+  GROUP BY 1)
+SELECT pf.failure_id, pf.pump_id, pf.failure_ts, first.first_flag_ts,
+  date_diff('microsecond', first.first_flag_ts, pf.failure_ts) / 3600000000.0 AS lead_hours
+FROM pump_failures pf LEFT JOIN first ON pf.failure_id = first.failure_id"""
+
 CORRECT_SENSOR_RANGE_SQL = """
 WITH r AS (
   SELECT id, pump_id, well_id, ts,
