@@ -263,7 +263,7 @@ def pump_latest_readings(spark: SparkSession, source_dir: str, pump_id: str = "P
     return build_pump_latest_readings(PumpModels(spark, source_dir, store).predictions(), pump_id, n)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 FLAGGED_READINGS_CTES = """
 r AS (

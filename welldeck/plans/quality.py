@@ -154,7 +154,7 @@ def with_defaults(df: DataFrame, table: str) -> DataFrame:
     return apply_defaults(df, table)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 def _key_sql(table: str, keys: list[str]) -> str:
     parts = [f"strftime({k}, '%Y-%m-%d')" if k.endswith("_date") else f"CAST({k} AS VARCHAR)"

@@ -35,7 +35,7 @@ def stream_lake_ingest(spark: SparkSession, source_dir: str, lake_root: str | No
     return st.lake_day_counts(spark, table)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 STREAM_TELEMETRY_DAILY_SQL = """
 SELECT well_id, CAST(ts AS DATE) AS day, count(*) AS readings,

@@ -31,8 +31,8 @@ ML_COLUMNS = DAILY_COLUMNS + ["id", "target_date", "daily_flow_tpd"]
 def build_clean_telemetry(telemetry: DataFrame, z: float = 3.0) -> DataFrame:
     """Median-fill the four measures, zero missing downtime, drop flow outliers.
 
-    Fills come first, so filled values move the outlier statistics, as in the
-    original pipeline; an outlier takes its whole row. The flow statistics after
+    Fills come first, so filled values move the outlier statistics; an outlier
+    takes its whole row. The flow statistics after
     filling are pooled from raw moments gathered in the medians' first pass, so
     the fact table is scanned for statistics two or three times, not more.
     """
@@ -157,7 +157,7 @@ def pressure_flow_heatmap(spark: SparkSession, source_dir: str, bins: int = 10)
     return build_pressure_flow_heatmap(build_ml_dataset(raw.telemetry, raw.well_targets), bins)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 CLEAN_TELEMETRY_CTES = """
 t AS (
