@@ -15,6 +15,7 @@ from welldeck.operators.stats import exact_quantiles_with
 from welldeck.operators.timeseries import late_arrivals as late_arrival_counts
 from welldeck.operators.timeseries import missing_hours
 from welldeck.plans.common import store_root
+from welldeck.sources.concurrency import run_together
 from welldeck.sources.raw import RawTables, read_raw
 from welldeck.sources.schemas import RAW_SCHEMAS, RAW_TABLES, WELL_CHILDREN, key_column
 
@@ -35,15 +36,17 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def build_column_profile(frames: dict[str, DataFrame]) -> DataFrame:
     """Per table and measure column: non-missing count, mean, sample sd and exact median."""
     spark = next(iter(frames.values())).sparkSession
-    rows = []
-    for table, cols in PROFILED.items():
+
+    def profile(table: str) -> list[tuple]:
+        cols = PROFILED[table]
         df = frames[table].select(*[F.col(c).cast("double").alias(c) for c in cols])
         extra = {f"{c}__stats": F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
                                          F.stddev_samp(c).alias("sd")) for c in cols}
         medians, first = exact_quantiles_with(df, cols, 0.5, extra=extra)
-        for c in cols:
-            st = first[f"{c}__stats"]
-            rows.append((table, c, st["n"], st["mean"], st["sd"], medians[c]))
+        return [(table, c, first[f"{c}__stats"]["n"], first[f"{c}__stats"]["mean"],
+                 first[f"{c}__stats"]["sd"], medians[c]) for c in cols]
+
+    rows = [row for part in run_together(profile, list(PROFILED)) for row in part]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, n bigint, mean double, sd double, median double")
 
@@ -100,8 +103,8 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str, store: str | N
         checked = rule_violations(raw[t], t, register if t in WELL_CHILDREN else None)
         tagged[t] = checked.withColumn(
             "status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("valid")))
-    for t, df in tagged.items():
-        df.write.mode("overwrite").partitionBy("status").parquet(f"{root}/{t}")
+    run_together(lambda t: tagged[t].write.mode("overwrite").partitionBy("status")
+                 .parquet(f"{root}/{t}"), RAW_TABLES)
     reasons = []
     for t in RAW_TABLES:
         back = spark.read.parquet(f"{root}/{t}").where(F.col("status") == "quarantined")

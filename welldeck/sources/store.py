@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from welldeck.sources import files
+from welldeck.sources.concurrency import run_together
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -58,11 +59,13 @@ class RunStore:
         return out
 
     def publish(self, frames: dict[str, DataFrame]) -> dict[str, int]:
-        """Write all ``frames`` into a new run and commit it; returns rows per table."""
+        """Write all ``frames`` into a new run (concurrently) and commit it; returns rows per table."""
         runs = self._runs()
         run = (runs[-1] + 1) if runs else 1
         run_dir = self._run_dir(run)
-        counts = {name: write_counted(df, f"{run_dir}/{name}") for name, df in frames.items()}
+        names = list(frames)
+        written = run_together(lambda name: write_counted(frames[name], f"{run_dir}/{name}"), names)
+        counts = dict(zip(names, written))
         files.write_text(self.spark, f"{run_dir}/{COMMIT_MARKER}",
                          json.dumps({"tables": counts}, sort_keys=True))
         return counts
