@@ -14,6 +14,7 @@ from welldeck.operators.cleaning import adjust_range, drop_incomplete, flag_anom
 from welldeck.operators.ordering import latest_rows
 from welldeck.operators.joins import failure_windows, join_failures, sized_broadcast
 from welldeck.plans.common import store_root
+from welldeck.sources.concurrency import run_together
 from welldeck.sources.raw import RawTables
 from welldeck.sources.schemas import RAW_SCHEMAS
 from welldeck.sources.store import publish_one
@@ -153,7 +154,9 @@ class PumpModels:
         self.iso_path = f"{self.root}/models/isolation_forest"
         self.risk_path = f"{self.root}/models/failure_risk"
         self.seed = seed
+        self._training = None
         self._flagged = None
+        self._risk = None
         self._predictions = None
 
     def training_rows(self) -> DataFrame:
@@ -163,21 +166,33 @@ class PumpModels:
     def isolation(self) -> DataFrame:
         """Training rows scored and flagged by a freshly fit, saved isolation forest."""
         if self._flagged is None:
-            model, flagged = fit_isolation_forest(self.training_rows(), PUMP_FEATURES,
+            model, flagged = fit_isolation_forest(self._rows(), PUMP_FEATURES,
                                                   ["id", "failure_ts"], trees=100, max_samples=256,
                                                   contamination=0.05, seed=self.seed)
             model.save(self.spark, self.iso_path)
             self._flagged = flagged
         return self._flagged
 
+    def _rows(self) -> DataFrame:
+        if self._training is None:
+            self._training = self.training_rows().checkpoint(eager=True)
+        return self._training
+
+    def risk(self):
+        """The 50-tree failure-risk forest, fit on the training rows and saved."""
+        if self._risk is None:
+            self._risk = regression.fit_forest(self._rows(), PUMP_FEATURES, "failed_within_48h",
+                                               RISK_TREES, self.seed, prediction="risk_score")
+            regression.save(self._risk, self.risk_path)
+        return self._risk
+
     def predictions(self) -> DataFrame:
-        """The failure predictions mart rows."""
+        """The failure predictions mart rows; the two forests are fit at the same time."""
         if self._predictions is None:
-            flagged = self.isolation()
-            risk = regression.fit_forest(flagged, PUMP_FEATURES, "failed_within_48h", RISK_TREES,
-                                         self.seed, prediction="risk_score")
-            regression.save(risk, self.risk_path)
-            self._predictions = regression.predict(risk, flagged).select(*PREDICTION_MART_COLUMNS)
+            self._rows()
+            run_together(lambda fit: fit(), [self.isolation, self.risk])
+            self._predictions = regression.predict(self._risk, self._flagged).select(
+                *PREDICTION_MART_COLUMNS)
         return self._predictions
 
 
