@@ -77,6 +77,7 @@ def assert_same_rows(actual: list, expected: list, ordered: bool = False, rel: f
                 if x is None or y is None:
                     assert x is None and y is None, (ra, re_)
                 elif isinstance(y, (int, float)) and isinstance(x, (int, float)):
-                    assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
+                    both_nan = isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y)
+                    assert both_nan or math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
             else:
                 assert x == y, (ra, re_)

@@ -40,6 +40,8 @@ def test_lake_export_layout_and_round_trip(spark, tmp_path):
     back = lake.read_table(spark, root, "telemetry")
     assert "date" not in back.columns
     assert_same_rows(back.collect(), read_raw(spark, source, "telemetry").collect())
+    stored = spark.read.parquet(lake.table_path(root, "telemetry")).drop("date")
+    assert_same_rows(stored.collect(), spark.read.parquet(f"{source}/telemetry.parquet").collect())
     assert_same_rows(lake.read_table(spark, root, "wells").collect(),
                      read_raw(spark, source, "wells").collect())
 

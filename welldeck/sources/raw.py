@@ -46,14 +46,14 @@ def check_schema(found: T.StructType, table: str) -> None:
             f"(missing={missing}, unexpected={extra}, wrong types={wrong})")
 
 
-def to_declared(df: DataFrame, table: str) -> DataFrame:
-    """Cast to the declared schema, in declared column order, NaN turned into NULL."""
+def to_declared(df: DataFrame, table: str, nan_to_null: bool = True) -> DataFrame:
+    """Cast to the declared schema, in declared column order, NaN turned into NULL unless kept."""
     cols = []
     for field in RAW_SCHEMAS[table].fields:
         c = F.col(field.name)
         if df.schema[field.name].dataType != field.dataType:
             c = c.cast(field.dataType)
-        if isinstance(field.dataType, T.DoubleType):
+        if nan_to_null and isinstance(field.dataType, T.DoubleType):
             c = F.nanvl(c, F.lit(None).cast("double"))
         cols.append(c.alias(field.name))
     return df.select(*cols)
@@ -79,6 +79,13 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_raw_path(spark, raw_path(source_dir, table), table)
 
 
+def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Raw ``table`` checked against and cast to its declared schema, values as stored (NaN kept)."""
+    df = spark.read.parquet(raw_path(source_dir, table))
+    check_schema(df.schema, table)
+    return to_declared(df, table, nan_to_null=False)
+
+
 class RawTables:
     """The seven raw tables of one feed folder, each read once per instance.
 
