@@ -13,6 +13,7 @@ from welldeck.operators.aggregates import daily_telemetry, well_averages
 from welldeck.operators.cleaning import fill_constant, zscore_keep
 from welldeck.operators.joins import join_targets
 from welldeck.operators.ordering import add_position, average_rank, best_and_worst, top_k
+from welldeck.operators.timeseries import missing_hours
 from welldeck.operators.stats import exact_quantiles_with, filled_mean_and_sd, moments_aggs
 from welldeck.plans.common import store_root
 from welldeck.sources.raw import RawTables
@@ -106,6 +107,32 @@ def build_best_and_worst(kpi: DataFrame) -> DataFrame:
     return best_and_worst(kpi, "avg_flow_tpd", "well_id", "best_well", "worst_well")
 
 
+def build_well_downtime_weekly(telemetry: DataFrame) -> DataFrame:
+    """Per well and week (Monday start): days reported, downtime and its share, hours without telemetry.
+
+    Downtime comes from the cleaned daily rollup; missing hours are the gaps between a
+    well's readings. A week with gaps but no kept day still appears, with 0 days.
+    """
+    def week(c: str):
+        return F.to_date(F.date_trunc("week", F.col(c)))
+
+    days = (build_well_daily(telemetry)
+            .groupBy("well_id", week("feature_date").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("days_reported"),
+                 F.sum("downtime_min").cast("long").alias("downtime_min")))
+    gaps = (missing_hours(telemetry)
+            .groupBy("well_id", week("missing_hour").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("missing_hours")))
+    joined = days.join(gaps, ["well_id", "week_start"], "full")
+    return joined.select(
+        "well_id", "week_start",
+        F.coalesce("days_reported", F.lit(0)).cast("long").alias("days_reported"),
+        "downtime_min",
+        F.try_divide(F.col("downtime_min") * 100.0,
+                     F.col("days_reported") * F.lit(1440.0)).alias("downtime_pct"),
+        F.coalesce("missing_hours", F.lit(0)).cast("long").alias("missing_hours"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def clean_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,6 +178,11 @@ def best_and_worst_wells(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_best_and_worst(build_well_means(RawTables(spark, source_dir).telemetry))
 
 
+def well_downtime_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly downtime share and hours without telemetry per well."""
+    return build_well_downtime_weekly(RawTables(spark, source_dir).telemetry)
+
+
 def pressure_flow_heatmap(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
     """Well-day counts by pressure and flow bins over the ML dataset."""
     raw = RawTables(spark, source_dir)
@@ -236,3 +268,22 @@ SELECT
   CAST(CASE WHEN f0 = f1 THEN 1 ELSE least(floor((avg_flow - f0) / ((f1 - f0) / 10)) + 1, 10) END AS INTEGER) AS flow_bin,
   count(*) AS rows
 FROM r CROSS JOIN b GROUP BY 1, 2"""
+
+WELL_DOWNTIME_WEEKLY_SQL = f"""WITH {CLEAN_TELEMETRY_CTES},
+dw AS (
+  SELECT well_id, CAST(date_trunc('week', feature_date) AS DATE) AS week_start,
+         count(*) AS days_reported, CAST(sum(downtime_min) AS BIGINT) AS downtime_min
+  FROM daily GROUP BY 1, 2),
+h AS (SELECT DISTINCT well_id, date_trunc('hour', ts) AS hour FROM telemetry WHERE well_id IS NOT NULL),
+b AS (SELECT well_id, min(hour) AS lo, max(hour) AS hi FROM h GROUP BY well_id),
+g AS (SELECT well_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS missing_hour FROM b),
+miss AS (SELECT g.* FROM g WHERE NOT EXISTS
+  (SELECT 1 FROM h WHERE h.well_id = g.well_id AND h.hour = g.missing_hour)),
+mw AS (
+  SELECT well_id, CAST(date_trunc('week', missing_hour) AS DATE) AS week_start, count(*) AS missing_hours
+  FROM miss GROUP BY 1, 2)
+SELECT coalesce(dw.well_id, mw.well_id) AS well_id, coalesce(dw.week_start, mw.week_start) AS week_start,
+  coalesce(dw.days_reported, 0) AS days_reported, dw.downtime_min,
+  dw.downtime_min * 100.0 / (dw.days_reported * 1440.0) AS downtime_pct,
+  coalesce(mw.missing_hours, 0) AS missing_hours
+FROM dw FULL OUTER JOIN mw ON dw.well_id = mw.well_id AND dw.week_start = mw.week_start"""
