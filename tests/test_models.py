@@ -135,3 +135,18 @@ def test_model_training_report(spark, tmp_path):
     for name in ("flow_random_forest", "flow_linear_regression", "isolation_forest",
                  "failure_risk", "logistics_delay"):
         assert (tmp_path / "models" / name).exists()
+
+
+def test_streamed_alerts_equal_batch_scoring(spark, tmp_path):
+    from welldeck.plans import streams
+    from welldeck.sources.raw import read_raw
+    source = data_dir("sf0.001")
+    alerts = streams.stream_pump_anomalies(spark, source, str(tmp_path)).toPandas()
+    models = pumps.PumpModels(spark, source, str(tmp_path))
+    iso = IsolationForestModel.load(spark, models.iso_path)
+    readings = read_raw(spark, source, "pump_sensors").dropna(subset=pumps.PUMP_FEATURES)
+    expected = iso.transform(readings).where("anomaly_score = -1").select("id").toPandas()
+    assert len(alerts) > 0
+    assert sorted(alerts.id) == sorted(expected.id)
+    again = streams.stream_pump_anomalies(spark, source, str(tmp_path)).toPandas()
+    assert len(again) == len(alerts)

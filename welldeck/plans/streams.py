@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from welldeck.plans.common import store_root
+from welldeck.sources import files
+from welldeck.streaming import pumps as sp
 from welldeck.streaming import telemetry as st
 
 
@@ -35,6 +37,26 @@ def stream_lake_ingest(spark: SparkSession, source_dir: str, lake_root: str | No
     return st.lake_day_counts(spark, table)
 
 
+def stream_pump_anomalies(spark: SparkSession, source_dir: str, store: str | None = None,
+                          file_glob: str = "pump_sensors.parquet",
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pump readings the saved isolation forest flags, scored as the sensor stream arrives.
+
+    Uses the model under ``<store>/models/isolation_forest``; a store without one
+    gets it fitted once from the feed's failure mart. Returns the alerts table.
+    """
+    from welldeck.plans.pumps import PumpModels
+    root = store_root(spark, store)
+    models = PumpModels(spark, source_dir, root)
+    if not files.exists(spark, f"{models.iso_path}/meta"):
+        models.isolation()
+    base = f"{root}/streams/pump_alerts/{st.source_tag(source_dir, file_glob)}"
+    query = sp.pump_alert_stream(spark, source_dir, models.iso_path, f"{base}/alerts",
+                                 f"{base}/checkpoint", file_glob, max_files_per_trigger)
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/alerts").drop("date")
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 STREAM_TELEMETRY_DAILY_SQL = """
