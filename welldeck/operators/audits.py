@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,9 +112,16 @@ def rule_violations(df: DataFrame, table: str, wells: DataFrame | None) -> DataF
         staged = staged.join(known, staged["well_id"] == known["_known"], "left")
         checks.append(F.when(F.col("well_id").isNotNull() & F.col("_known").isNull(),
                              F.lit("unknown_well")))
-    for keys in UNIQUE_KEYS.get(table, []):
+    for i, keys in enumerate(UNIQUE_KEYS.get(table, [])):
+        # The smallest id per complete key, from a partially aggregated grouping,
+        # so a key held by many rows is reduced before its shuffle.
         full = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        first = F.min(key).over(Window.partitionBy(*keys))
-        checks.append(F.when(full & (F.col(key) != first), F.lit(f"duplicate:{','.join(keys)}")))
+        first_col = f"_first{i}"
+        firsts = (df.where(full).groupBy(*keys).agg(F.min(key).alias(first_col))
+                  .select(*[F.col(k).alias(f"_k{i}_{k}") for k in keys], first_col))
+        on = reduce(lambda a, b: a & b, [staged[k] == firsts[f"_k{i}_{k}"] for k in keys])
+        staged = staged.join(firsts, on, "left")
+        checks.append(F.when(F.col(first_col).isNotNull() & (F.col(key) != F.col(first_col)),
+                             F.lit(f"duplicate:{','.join(keys)}")))
     out = staged.withColumn("reasons", F.filter(F.array(*checks), lambda x: x.isNotNull()))
     return out.select(*df.columns, "reasons")
