@@ -63,3 +63,20 @@ def test_prior_maximum_across_chunks_matches_brute_force(spark):
     merged = got.merge(expect[["id", "prior"]], on="id", suffixes=("", "_e"))
     same = (merged.prior == merged.prior_e) | (merged.prior.isna() & merged.prior_e.isna())
     assert same.all()
+
+
+def test_add_position_splits_a_heavy_value(spark):
+    rng = np.random.default_rng(9)
+    n = 4_000
+    v = rng.integers(0, 1_000, n).astype(float)
+    v[: n * 2 // 5] = 500.0  # two fifths of the rows share one value
+    pdf = pd.DataFrame({"k": rng.permutation(n), "v": v})
+    df = spark.createDataFrame(pdf)
+    got = add_position(df, "v", ["k"], name="pos", rows_per_bucket=200).toPandas()
+    expect = pdf.sort_values(["v", "k"]).assign(pos=np.arange(1, n + 1))
+    merged = got.merge(expect[["k", "pos"]], on="k", suffixes=("", "_e"))
+    assert (merged.pos == merged.pos_e).all()
+    from welldeck.operators import ordering
+    key = df["v"]
+    pivots, heavy = ordering._pivots(df, key, 200)
+    assert heavy and heavy[0][0] == 500.0
