@@ -159,3 +159,18 @@ def test_hours_between_keeps_fractions(spark):
     df = spark.createDataFrame([(datetime(2025, 1, 1, 0, 0), datetime(2025, 1, 1, 1, 30))],
                                "a timestamp_ntz, b timestamp_ntz")
     assert df.select(hours_between("a", "b").alias("h")).first().h == 1.5
+
+
+def test_quarantine_places_every_row_exactly_once(spark, tmp_path):
+    from welldeck.plans import quality
+    from welldeck.sources.schemas import RAW_TABLES, key_column
+    source = data_dir("odd")
+    reasons = quality.quarantine_invalid_rows(spark, source, str(tmp_path)).collect()
+    for table in RAW_TABLES:
+        written = spark.read.parquet(str(tmp_path / "quarantine" / table))
+        source_rows = read_raw(spark, source, table).count()
+        assert written.count() == source_rows
+        flagged = {r.row_key for r in reasons if r.table_name == table}
+        quarantined = {str(r[0]) for r in written.where("status = 'quarantined'")
+                       .select(key_column(table)).collect()}
+        assert flagged == quarantined
