@@ -174,3 +174,15 @@ def test_quarantine_places_every_row_exactly_once(spark, tmp_path):
         quarantined = {str(r[0]) for r in written.where("status = 'quarantined'")
                        .select(key_column(table)).collect()}
         assert flagged == quarantined
+
+
+def test_marts_built_from_the_lake_equal_marts_from_the_feed(spark, tmp_path):
+    from welldeck.plans import refresh
+    from welldeck.sources.raw import RawTables
+    source = data_dir("sf0.001")
+    root = str(tmp_path / "lake")
+    lake_jobs.lake_export(spark, source, root)
+    from_feed = refresh.build_marts(RawTables(spark, source))
+    from_lake = refresh.build_marts(lake.LakeTables(spark, root))
+    for name in ("mart_production", "mart_well_kpi", "mart_logistics", "mart_failures"):
+        assert_same_rows(from_lake[name].collect(), from_feed[name].collect())
