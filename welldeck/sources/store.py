@@ -49,14 +49,12 @@ class RunStore:
     def _run_dir(self, run: int) -> str:
         return f"{self.root}/run={run:06d}"
 
-    def committed(self) -> list[tuple[int, dict]]:
-        """(run, manifest) of committed runs, newest first."""
-        out = []
+    def committed(self):
+        """(run, manifest) of committed runs, newest first, read lazily one marker at a time."""
         for run in reversed(self._runs()):
             marker = f"{self._run_dir(run)}/{COMMIT_MARKER}"
             if files.exists(self.spark, marker):
-                out.append((run, json.loads(files.read_text(self.spark, marker))))
-        return out
+                yield run, json.loads(files.read_text(self.spark, marker))
 
     def publish(self, frames: dict[str, DataFrame]) -> dict[str, int]:
         """Write all ``frames`` into a new run (concurrently) and commit it; returns rows per table."""
