@@ -129,11 +129,6 @@ def kth_values(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int
     return result
 
 
-def non_null_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
-    row = df.agg(*[F.count(c).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
-
-
 def exact_quantiles(df: DataFrame, cols: list[str], q: float,
                     interpolation: str = "midpoint") -> dict[str, float | None]:
     """Exact quantile ``q`` of each column, NULLs skipped; NULL for an empty column.
@@ -217,17 +212,3 @@ def filled_mean_and_sd(row, col: str, fill: float | None) -> tuple[float | None,
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact median of each column over all rows (mean of the two middle values)."""
     return exact_quantiles(df, cols, 0.5, "midpoint")
-
-
-def approx_quantiles(df: DataFrame, cols: list[str], qs: list[float],
-                     accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """One row per column: exact non-NULL count and sketch quantiles (rank error <= n/accuracy)."""
-    parts = [
-        df.agg(F.count(c).alias("n"), F.percentile_approx(c, qs, accuracy).alias("q"))
-        .select(F.lit(c).alias("column_name"), "n", "q")
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

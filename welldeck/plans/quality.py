@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welldeck.operators import audits
-from welldeck.operators.audits import apply_defaults, audit_unique, rule_violations, table_keys
+from welldeck.operators.audits import audit_unique, rule_violations, table_keys
 from welldeck.operators.merge import drop_repeats
 from welldeck.operators.ordering import add_position
 from welldeck.operators.stats import exact_quantiles_with
@@ -147,14 +147,10 @@ def telemetry_medians_approx(spark: SparkSession, source_dir: str, accuracy: int
     """Sketch medians of the four telemetry measures with exact value counts."""
     t = RawTables(spark, source_dir).telemetry
     cols = ["flow_rate_tpd", "pressure_bar", "temperature_c", "power_kw"]
-    parts = [t.agg(F.count(c).alias("n"), F.percentile_approx(c, 0.5, accuracy).alias("median"))
-             .select(F.lit(c).alias("column_name"), "n", "median") for c in cols]
-    return _union(parts)
-
-
-def with_defaults(df: DataFrame, table: str) -> DataFrame:
-    """A feed that omitted defaulted columns, completed with the schema's defaults."""
-    return apply_defaults(df, table)
+    one_pass = t.agg(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n"),
+                                F.percentile_approx(c, 0.5, accuracy).alias("median")).alias(c)
+                       for c in cols])
+    return one_pass.select(F.explode(F.array(*cols)).alias("r")).select("r.*")
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
