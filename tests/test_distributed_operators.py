@@ -80,3 +80,13 @@ def test_add_position_splits_a_heavy_value(spark):
     key = df["v"]
     pivots, heavy = ordering._pivots(df, key, 200)
     assert heavy and heavy[0][0] == 500.0
+
+
+def test_exact_quantiles_on_a_column_beyond_the_fetch_bound(spark):
+    rng = np.random.default_rng(12)
+    values = np.concatenate([rng.normal(size=120_000), np.full(60_000, 0.25)])
+    df = spark.createDataFrame(pd.DataFrame({"x": values})).repartition(4)
+    for q, how in ((0.5, "midpoint"), (0.95, "linear"), (0.3, "linear")):
+        got = exact_quantiles(df, ["x"], q, how)["x"]
+        expect = float(np.median(values)) if how == "midpoint" else float(np.percentile(values, q * 100))
+        assert abs(got - expect) < 1e-12

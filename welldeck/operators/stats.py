@@ -49,9 +49,11 @@ def kth_values(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int
             continue
         state[col] = {"ranks": rs, "lo": None, "hi": None, "below": 0, "inside": counts[col],
                       "margin": 2.0 / accuracy}
+    resolved = _fetch_sketch_brackets(df, state, initial_pivots or {}, max_bracket_rows)
 
     for _ in range(12):
-        open_cols = [c for c, s in state.items() if s["inside"] > max_bracket_rows]
+        open_cols = [c for c, s in state.items()
+                     if s["inside"] > max_bracket_rows and c not in resolved]
         if not open_cols:
             break
         # Pass 1: sketch pivots inside each column's current bracket.
@@ -100,13 +102,13 @@ def kth_values(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int
 
     # Final pass: fetch each bracket as (value, count) pairs, bounded in size.
     parts = []
-    for col, s in state.items():
+    for col, s in [(c, st) for c, st in state.items() if c not in resolved]:
         c = F.col(col)
         parts.append(
             df.where(c.isNotNull() & _bracket_filter(c, s["lo"], s["hi"]))
             .select(F.lit(col).alias("column"), c.cast("double").alias("value")))
     if not parts:
-        return {}
+        return resolved
     hist = parts[0]
     for part in parts[1:]:
         hist = hist.unionByName(part)
@@ -114,21 +116,63 @@ def kth_values(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int
     by_col: dict[str, list[tuple[float, int]]] = {}
     for r in rows:
         by_col.setdefault(r["column"], []).append((r["value"], r["count"]))
-    result = {}
+    result = dict(resolved)
     for col, s in state.items():
-        pairs = sorted(by_col.get(col, []))
-        found, seen = {}, s["below"]
-        wanted = list(s["ranks"])
-        for value, cnt in pairs:
-            seen += cnt
-            while wanted and wanted[0] <= seen:
-                found[wanted.pop(0)] = value
-            if not wanted:
-                break
-        result[col] = found
+        if col not in resolved:
+            result[col] = _walk(sorted(by_col.get(col, [])), s["below"], s["ranks"])
     return result
 
 
+def _walk(pairs: list[tuple[float, int]], below: int, ranks: list[int]) -> dict[int, float]:
+    """Values at the given ranks, from sorted (value, count) pairs that follow ``below`` smaller values."""
+    found, seen, wanted = {}, below, list(ranks)
+    for value, cnt in pairs:
+        seen += cnt
+        while wanted and wanted[0] <= seen:
+            found[wanted.pop(0)] = value
+        if not wanted:
+            break
+    return found
+
+
+def _fetch_sketch_brackets(df: DataFrame, state: dict, pivots: dict, max_rows: int) -> dict:
+    """One pass that fetches each column's first sketch bracket with the count below it.
+
+    Values under the bracket are counted under a NULL value; at most ``max_rows``
+    pairs per column are fetched. Columns whose bracket is small enough and holds
+    their ranks are resolved; the others continue with the counting loop.
+    """
+    cols = [c for c, s in state.items() if s["inside"] > max_rows and pivots.get(c)]
+    if not cols:
+        return {}
+    parts = []
+    for col in cols:
+        lo, hi = pivots[col]
+        c = F.col(col)
+        parts.append(df.where(c.isNotNull() & (c <= F.lit(hi)))
+                     .select(F.lit(col).alias("column"),
+                             F.when(c >= F.lit(lo), c.cast("double")).alias("value")))
+    hist = parts[0]
+    for part in parts[1:]:
+        hist = hist.unionByName(part)
+    rows = (hist.groupBy("column", "value").count()
+            .limit(len(cols) * (max_rows + 2)).collect())
+    by_col: dict[str, list] = {}
+    for r in rows:
+        by_col.setdefault(r["column"], []).append((r["value"], r["count"]))
+    resolved = {}
+    for col in cols:
+        pairs = by_col.get(col, [])
+        if len(rows) >= len(cols) * (max_rows + 2) or len(pairs) > max_rows + 1:
+            continue
+        below = sum(cnt for v, cnt in pairs if v is None)
+        inside = sorted((v, cnt) for v, cnt in pairs if v is not None)
+        s = state[col]
+        if below < s["ranks"][0] and below + sum(cnt for _, cnt in inside) >= s["ranks"][-1]:
+            resolved[col] = _walk(inside, below, s["ranks"])
+    return resolved
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], q: float,
                     interpolation: str = "midpoint") -> dict[str, float | None]:
     """Exact quantile ``q`` of each column, NULLs skipped; NULL for an empty column.
