@@ -166,8 +166,9 @@ def test_quarantine_places_every_row_exactly_once(spark, tmp_path):
     from welldeck.sources.schemas import RAW_TABLES, key_column
     source = data_dir("odd")
     reasons = quality.quarantine_invalid_rows(spark, source, str(tmp_path)).collect()
+    runs = RunStore(spark, str(tmp_path / "quarantine"))
     for table in RAW_TABLES:
-        written = spark.read.parquet(str(tmp_path / "quarantine" / table))
+        written = runs.read(table)
         source_rows = read_raw(spark, source, table).count()
         assert written.count() == source_rows
         flagged = {r.row_key for r in reasons if r.table_name == table}

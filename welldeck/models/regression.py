@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from welldeck.operators.partitioning import ensure_parallelism
+from welldeck.sources import versions
 
 FOREST_MAX_DEPTH = 8
 FOREST_MAX_BINS = 64
@@ -78,11 +79,21 @@ def linear_terms(model: PipelineModel, features: list[str]) -> list[tuple[str, f
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save as a new committed version under ``path``."""
+    spark = _session()
+    folder = versions.new_version(spark, path)
+    model.write().save(folder)
+    versions.commit(spark, folder)
 
 
 def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The newest committed version saved under ``path``."""
+    return PipelineModel.load(versions.latest(_session(), path))
+
+
+def _session() -> SparkSession:
+    """The running session, also from driver threads other than the one that made it."""
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -210,9 +210,9 @@ def score_new_pump_readings(spark: SparkSession, source_dir: str, store: str | N
     The models are read from ``<store>/models``; a store that has none gets them
     fitted once (as the failure predictions job does) before scoring.
     """
-    from welldeck.sources import files
+    from welldeck.sources import versions
     models = PumpModels(spark, source_dir, store)
-    if not (files.exists(spark, f"{models.iso_path}/meta") and files.exists(spark, models.risk_path)):
+    if not (versions.exists(spark, models.iso_path) and versions.exists(spark, models.risk_path)):
         models.predictions()
     readings = RawTables(spark, source_dir).pump_sensors
     scored = score_readings(spark, readings, models.iso_path, models.risk_path)

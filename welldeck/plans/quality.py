@@ -16,6 +16,7 @@ from welldeck.operators.timeseries import late_arrivals as late_arrival_counts
 from welldeck.operators.timeseries import missing_hours
 from welldeck.plans.common import store_root
 from welldeck.sources.concurrency import run_together
+from welldeck.sources.store import RunStore
 from welldeck.sources.raw import RawTables, read_raw
 from welldeck.sources.schemas import RAW_SCHEMAS, RAW_TABLES, WELL_CHILDREN, key_column
 
@@ -92,22 +93,22 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str, store: str | N
     """Split every raw table into valid and quarantined rows; return the reasons of the latter.
 
     Each table is written once, partitioned by ``status`` (valid or quarantined),
-    so every input row lands in exactly one of the two outputs. Quarantined rows
-    keep their ``reasons`` array.
+    so every input row lands in exactly one of the two outputs; all tables of one
+    run are published together as a committed run under ``<store>/quarantine``.
+    Quarantined rows keep their ``reasons`` array.
     """
     raw = RawTables(spark, source_dir)
-    root = f"{store_root(spark, store)}/quarantine"
     register = audits.known_wells(raw["wells"])
     tagged = {}
     for t in RAW_TABLES:
         checked = rule_violations(raw[t], t, register if t in WELL_CHILDREN else None)
         tagged[t] = checked.withColumn(
             "status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("valid")))
-    run_together(lambda t: tagged[t].write.mode("overwrite").partitionBy("status")
-                 .parquet(f"{root}/{t}"), RAW_TABLES)
+    store_ = RunStore(spark, f"{store_root(spark, store)}/quarantine")
+    store_.publish(tagged, partition_by=["status"])
     reasons = []
     for t in RAW_TABLES:
-        back = spark.read.parquet(f"{root}/{t}").where(F.col("status") == "quarantined")
+        back = store_.read(t).where(F.col("status") == "quarantined")
         reasons.append(back.select(F.lit(t).alias("table_name"),
                                    F.col(key_column(t)).cast("string").alias("row_key"),
                                    F.explode("reasons").alias("reason")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from welldeck.plans.common import store_root
-from welldeck.sources import files
+from welldeck.sources import versions
 from welldeck.streaming import pumps as sp
 from welldeck.streaming import telemetry as st
 
@@ -48,7 +48,7 @@ def stream_pump_anomalies(spark: SparkSession, source_dir: str, store: str | Non
     from welldeck.plans.pumps import PumpModels
     root = store_root(spark, store)
     models = PumpModels(spark, source_dir, root)
-    if not files.exists(spark, f"{models.iso_path}/meta"):
+    if not versions.exists(spark, models.iso_path):
         models.isolation()
     base = f"{root}/streams/pump_alerts/{st.source_tag(source_dir, file_glob)}"
     query = sp.pump_alert_stream(spark, source_dir, models.iso_path, f"{base}/alerts",

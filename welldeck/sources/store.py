@@ -21,7 +21,7 @@ from welldeck.sources.concurrency import run_together
 COMMIT_MARKER = "_COMMITTED"
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
+def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write."""
     obs = Observation()
@@ -56,13 +56,15 @@ class RunStore:
             if files.exists(self.spark, marker):
                 yield run, json.loads(files.read_text(self.spark, marker))
 
-    def publish(self, frames: dict[str, DataFrame]) -> dict[str, int]:
+    def publish(self, frames: dict[str, DataFrame],
+                partition_by: list[str] | None = None) -> dict[str, int]:
         """Write all ``frames`` into a new run (concurrently) and commit it; returns rows per table."""
         runs = self._runs()
         run = (runs[-1] + 1) if runs else 1
         run_dir = self._run_dir(run)
         names = list(frames)
-        written = run_together(lambda name: write_counted(frames[name], f"{run_dir}/{name}"), names)
+        written = run_together(lambda name: write_counted(frames[name], f"{run_dir}/{name}",
+                                                          partition_by=partition_by), names)
         counts = dict(zip(names, written))
         files.write_text(self.spark, f"{run_dir}/{COMMIT_MARKER}",
                          json.dumps({"tables": counts}, sort_keys=True))
