@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +74,7 @@ def default_store(spark: SparkSession) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -84,11 +86,12 @@ def ship_package(spark: SparkSession) -> None:
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="welldeck-pyfiles-")
-    archive = shutil.make_archive(os.path.join(staging, "welldeck"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="welldeck")
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    with _SHIP_LOCK:
+        if app in _SHIPPED:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="welldeck-pyfiles-")
+        archive = shutil.make_archive(os.path.join(staging, "welldeck"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="welldeck")
+        sc.addPyFile(archive)
+        _SHIPPED.add(app)
