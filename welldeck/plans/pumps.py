@@ -91,6 +91,23 @@ def build_failure_lead_time(readings: DataFrame, failures: DataFrame, hours: int
                     hours_between("first_flag_ts", "failure_ts").alias("lead_hours")))
 
 
+def build_time_between_failures(readings: DataFrame, failures: DataFrame) -> DataFrame:
+    """Per pump with a failure: failures, mean hours between consecutive failures, readings.
+
+    The gaps come from a window over each pump's failures (a handful per pump);
+    readings are counted with a partially aggregated grouping.
+    """
+    from pyspark.sql import Window
+    ordered = Window.partitionBy("pump_id").orderBy("failure_ts", "failure_id")
+    gaps = (failures.withColumn("_gap", hours_between(F.lag("failure_ts").over(ordered), "failure_ts"))
+            .groupBy("pump_id").agg(F.count(F.lit(1)).alias("failures"),
+                                    F.avg("_gap").alias("mean_hours_between")))
+    counts = readings.groupBy("pump_id").agg(F.count(F.lit(1)).alias("readings"))
+    return (gaps.join(counts, "pump_id", "left")
+            .select("pump_id", F.col("failures").cast("long"), "mean_hours_between",
+                    F.coalesce("readings", F.lit(0)).cast("long").alias("readings")))
+
+
 def build_vibration_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per pump: exact count of vibration values and sketch p50, p95, p99 (rank error <= n/accuracy)."""
     v = readings.where(F.col("vibration_mm_s").isNotNull())
@@ -122,6 +139,12 @@ def pump_failure_lead_time(spark: SparkSession, source_dir: str, hours: int = 16
     return build_failure_lead_time(raw.pump_sensors, raw.pump_failures, hours)
 
 
+def pump_time_between_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each pump fails: failures, mean hours between them, and its readings."""
+    raw = RawTables(spark, source_dir)
+    return build_time_between_failures(raw.pump_sensors, raw.pump_failures)
+
+
 def pump_vibration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of vibration per pump."""
     return build_vibration_percentiles(RawTables(spark, source_dir).pump_sensors)
@@ -336,3 +359,13 @@ SELECT id, pump_id, well_id, ts,
   CASE WHEN hit THEN current_a + 5 ELSE current_a END AS current_a,
   rpm
 FROM c"""
+
+PUMP_TIME_BETWEEN_FAILURES_SQL = """
+WITH g AS (
+  SELECT pump_id, date_diff('microsecond', lag(failure_ts) OVER (PARTITION BY pump_id
+           ORDER BY failure_ts, failure_id), failure_ts) / 3600000000.0 AS gap
+  FROM pump_failures),
+f AS (SELECT pump_id, count(*) AS failures, avg(gap) AS mean_hours_between FROM g GROUP BY 1),
+r AS (SELECT pump_id, count(*) AS readings FROM pump_sensors GROUP BY 1)
+SELECT f.pump_id, f.failures, f.mean_hours_between, coalesce(r.readings, 0) AS readings
+FROM f LEFT JOIN r ON f.pump_id = r.pump_id"""
