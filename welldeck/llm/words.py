@@ -19,6 +19,8 @@ U64 = np.uint64
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_PUNCTUATION = np.zeros(256, dtype=bool)
+_PUNCTUATION[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -95,13 +97,13 @@ def row_chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]
         first = last
 
 
-def batch_words(texts: pa.Array) -> Iterator[Words]:
-    """The words of a batch, in chunks of whole texts."""
+def batch_words(texts: pa.Array, plain: bool = False) -> Iterator[Words]:
+    """The words of a batch, in chunks of whole texts; ``plain`` also parts them at ASCII punctuation."""
     data, offsets = text_buffer(texts)
     for rows in row_chunks(offsets):
         at = offsets[rows.start:rows.stop + 1]
         part, at = data[at[0]:at[-1]], at - at[0]
-        solid = ~_SPACE[part]
+        solid = ~(_SPACE | _PUNCTUATION if plain else _SPACE)[part]
         edge = np.zeros(len(part) + 1, dtype=bool)
         edge[at] = True
         before, after = np.zeros_like(solid), np.zeros_like(solid)
