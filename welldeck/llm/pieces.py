@@ -27,7 +27,7 @@ from welldeck.llm.tables import packed
 from welldeck.session import ship_package
 
 SPACE = "▁"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 MODEL_FILE = "piece_bpe_32k.model"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")

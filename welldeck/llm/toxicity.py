@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -31,8 +30,8 @@ DISGUISE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
 SIGNS = "".join(DISGUISE)
 LETTERS = 28                # word border, a to z, any other letter
 # Log weights of the channel's changes; a letter drawn out over three places or more is cheap to shorten.
-CHANGED, SPACED, DRAWN_OUT, DOUBLED = -1.0, -0.1, -0.3, -4.0
-_CODE = np.zeros(256, dtype=np.int64)
+CHANGED, SPACED, DRAWN_OUT, DOUBLED = -1.0, -0.1, -0.3, -8.0
+_CODE = np.zeros(256, dtype=np.uint8)
 _CODE[ord("a"):ord("z") + 1] = np.arange(1, 27)
 _CODE[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 _CODE[0x80:] = 27
@@ -50,7 +49,7 @@ def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))
         for rows in row_chunks(offsets):
-            code = np.concatenate([[0, 0], _CODE[data[offsets[rows.start]:offsets[rows.stop]]], [0]])
+            code = np.concatenate([[0, 0], _CODE[data[offsets[rows.start]:offsets[rows.stop]]], [0]]).astype(np.int64)
             counts += np.bincount(code[:-2] * LETTERS ** 2 + code[1:-1] * LETTERS + code[2:], minlength=LETTERS ** 3)
     at = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["gram", "n"])
@@ -115,15 +114,19 @@ def _suspects(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.searchsorted(offsets, np.flatnonzero(mark), side="right") - 1)
 
 
-def _restored(texts: pa.Array, restorer: Restorer) -> pa.Array:
-    texts = pc.utf8_lower(texts)
-    rows = _suspects(*text_buffer(texts))
-    if len(rows):
-        new = texts.to_pylist()
-        for i in rows.tolist():
-            new[i] = restorer.restore(new[i])
-        texts = pa.array(new, texts.type)
-    return texts
+def _restored_words(texts: pa.Array, restorer: Restorer) -> Iterator[Words]:
+    """Words of the texts in lower case, with disguised ones restored, chunk by chunk."""
+    for rows in row_chunks(text_buffer(texts)[1]):
+        part = pc.utf8_lower(texts.slice(rows.start, rows.stop - rows.start))
+        suspects = _suspects(*text_buffer(part))
+        if len(suspects):
+            new = part.to_pylist()
+            for i in suspects.tolist():
+                new[i] = restorer.restore(new[i])
+            part = pa.array(new, pa.large_string())
+        for words in batch_words(part, plain=True):
+            words.rows = slice(rows.start + words.rows.start, rows.start + words.rows.stop)
+            yield words
 
 
 def _terms(words: Words) -> np.ndarray:
@@ -137,7 +140,7 @@ def _document_terms(model: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model)
         for batch in batches:
-            for words in batch_words(_restored(batch.column("text"), restorer), plain=True):
+            for words in _restored_words(batch.column("text"), restorer):
                 terms = _terms(words)
                 each = [np.unique(terms[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:])]
                 at = np.concatenate([[0], np.cumsum([len(x) for x in each])]).astype(np.int32)
@@ -192,7 +195,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array, restorer: Restorer) -> np.ndarray:
         scores = np.zeros(len(texts))
-        for words in batch_words(_restored(texts, restorer), plain=True):
+        for words in _restored_words(texts, restorer):
             x = self.lexicon.strongest(_terms(words).ravel(), 2 * words.bounds)
             scores[words.rows] = 1 / (1 + np.exp(-np.clip(self.weights[0] + x @ self.weights[1:], -30, 30)))
         return scores
@@ -249,11 +252,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def toxicity_score(model: ToxicityModel):
     """Column function from a text to its probability of being toxic; NULL counts as empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(model.letters)
         for text in texts:
-            yield pd.Series(model.score(pa.array(text, pa.large_string(), from_pandas=True), restorer))
+            yield pa.array(model.score(text, restorer))
     return score
 
 
