@@ -142,8 +142,10 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                         place.cast("double").alias("at"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = keyed.approxQuantile("at", [i / n for i in range(1, n)], 0.1 / n) if n > 1 else []
-    cut = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")], inputCol="at", outputCol="range")
-    dealt = cut.transform(keyed)
+    dealt = keyed.withColumn("range", F.lit(0.0))
+    if cuts:
+        dealt = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")],
+                           inputCol="at", outputCol="range").transform(keyed)
     firsts = [(r["range"], r["first"]) for r in
               dealt.groupBy("range").agg(F.min("place").alias("first")).orderBy("range").collect()]
     guest_of = [x for (before, _), (_, first) in zip([firsts[-1], *firsts[:-1]], firsts)

@@ -15,7 +15,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from welldeck.llm.tables import broadcast_if_small
@@ -53,7 +53,8 @@ def plan_search(sample: np.ndarray, n: int, radius: int) -> list[tuple[list[int]
     bits = _bits(sample).astype(np.float64) if len(sample) else np.zeros((1, 64))
     best: tuple[float, list] = (float("inf"), [])
     half = 2 * bits.mean(axis=0) * (1 - bits.mean(axis=0))
-    for n_groups in range(1, radius + 2):
+    n = max(n, SAMPLE)
+    for n_groups in range(min(2, radius + 1), radius + 2):  # one group alone would need a probe for every pattern
         groups = bit_groups(bits, n_groups)
         # Work of each group at each threshold: comparisons plus probes to move.
         work = []
@@ -154,6 +155,12 @@ def _group_value(bits: list[int]):
     return value
 
 
+def _flipped(part: int, value: Column, flips: list[int]) -> Column:
+    """The keys of all values that differ from ``value`` by one of the bit patterns."""
+    patterns = F.array(*map(F.lit, flips)).cast("array<long>")
+    return F.transform(patterns, lambda f: F.struct(F.lit(part).alias("part"), value.bitwiseXOR(f).alias("value")))
+
+
 def links_within(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints at most ``radius`` bits apart.
 
@@ -174,8 +181,7 @@ def links_within(fingerprints: DataFrame, radius: int) -> DataFrame:
         stored.append(F.struct(F.lit(k).alias("part"), value.alias("value")))
         flips = [sum(1 << i for i in c) for t in range(1, threshold + 1) for c in combinations(range(len(bits)), t)]
         if flips:
-            probes.append(F.transform(F.array(*map(F.lit, flips)).cast("array<long>"), lambda f, k=k, value=value: F.struct(
-                F.lit(k).alias("part"), value.bitwiseXOR(f).alias("value"))))
+            probes.append(_flipped(k, value, flips))
     held = fingerprints.select("fp", F.explode(F.array(*stored)).alias("key"))
     hot = (held.groupBy("key").count().where(F.col("count") > BUCKET)
            .select("key", F.ceil(F.col("count") / BUCKET).cast("int").alias("blocks"))).checkpoint()

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,6 +71,7 @@ class PieceTransducer:
         self._edges: dict[int, dict[str, list[tuple[str, float]] | None]] = {0: {}, -1: {}}
         self._steps: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
@@ -203,7 +205,7 @@ class PieceTransducer:
                 ids += [self.bytes[b] for b in piece.encode()]
             elif not ids or ids[-1] != self.unknown:
                 ids.append(self.unknown)
-        return np.array(ids, dtype=np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
@@ -220,10 +222,10 @@ class PieceTransducer:
         return np.frombuffer(b"".join([known.get(w) or self._remember(w, w) for w in words]), dtype=np.int32)
 
     def _remember(self, key: str, word: str) -> bytes:
-        ids = self._words.get(key) or self._packed(word)
+        ids = self._older.get(key) or self._packed(word)
         if len(word) <= 32:
-            if len(self._words) >= CACHED_WORDS:
-                self._words.clear()
+            if len(self._words) >= CACHED_WORDS:  # words in use come back from the older half
+                self._older, self._words = self._words, {}
             self._words[key] = ids
         return ids
 
