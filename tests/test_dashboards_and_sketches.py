@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import data_dir, duck
+from table_checks import data_dir, duck
 from welldeck.plans import flow, pumps, quality
 
 

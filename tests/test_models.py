@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from welldeck.models import regression
 from welldeck.models.delay import fit_delay_model, weather_slots
 from welldeck.models.isolation import IsolationForestModel, fit_isolation_forest

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from welldeck.operators.ordering import add_position
 from welldeck.operators.timeseries import late_arrivals
 from welldeck.plans import logistics, production, pumps, quality, wells

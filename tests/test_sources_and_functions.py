@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from welldeck.functions.columns import (as_int_rounded, cost_per_km, date_key, day_of,
                                         micros_since_epoch, prefixed_id, residual)
 from welldeck.operators.joins import time_spine

@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from welldeck.plans import lake as lake_jobs
 from welldeck.plans import production, streams
 from welldeck.sources import files, lake

@@ -226,7 +226,8 @@ def exact_quantiles_with(df: DataFrame, cols: list[str], q: float, interpolation
 def moments_aggs(col: str) -> dict[str, Column]:
     """Aggregates from which the mean and sd of ``col`` after a constant fill follow."""
     return {f"{col}__cnt": F.count(col), f"{col}__all": F.count(F.lit(1)),
-            f"{col}__avg": F.avg(col), f"{col}__var": F.var_samp(col)}
+            f"{col}__avg": F.avg(col), f"{col}__var": F.var_samp(col),
+            f"{col}__min": F.min(col), f"{col}__max": F.max(col)}
 
 
 def filled_mean_and_sd(row, col: str, fill: float | None) -> tuple[float | None, float | None]:
@@ -238,6 +239,8 @@ def filled_mean_and_sd(row, col: str, fill: float | None) -> tuple[float | None,
     """
     n1, total = row[f"{col}__cnt"], row[f"{col}__all"]
     m1, v1 = row[f"{col}__avg"], row[f"{col}__var"]
+    if n1 and row[f"{col}__min"] == row[f"{col}__max"]:
+        m1, v1 = row[f"{col}__min"], 0.0  # the mean of equal values can be off by a rounding error
     n0 = total - n1 if fill is not None else 0
     n = n1 + n0
     if n == 0 or (n1 == 0 and fill is None):

@@ -124,7 +124,7 @@ def mart_failures(spark: SparkSession, source_dir: str, store: str | None = None
     """Pump readings with vibration z-scores paired with each failure, published to the store."""
     raw = RawTables(spark, source_dir)
     mart = build_mart_failures(raw.pump_sensors, raw.pump_failures)
-    return publish_one(spark, store_root(spark, store), "mart_failures", mart)
+    return publish_one(spark, store_root(spark, store, source_dir), "mart_failures", mart)
 
 
 def failure_precursors(spark: SparkSession, source_dir: str, hours: int = 48) -> DataFrame:
@@ -173,7 +173,7 @@ class PumpModels:
     def __init__(self, spark: SparkSession, source_dir: str, store: str | None = None, seed: int = 42):
         self.spark = spark
         self.raw = RawTables(spark, source_dir)
-        self.root = store_root(spark, store)
+        self.root = store_root(spark, store, source_dir)
         self.iso_path = f"{self.root}/models/isolation_forest"
         self.risk_path = f"{self.root}/models/failure_risk"
         self.seed = seed

@@ -92,7 +92,7 @@ def audit_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Split every raw table into valid and quarantined rows; return the reasons of the latter.
 
-    Each table is written once, partitioned by ``status`` (valid or quarantined),
+    Each table is written once, partitioned by ``row_state`` (valid or quarantined),
     so every input row lands in exactly one of the two outputs; all tables of one
     run are published together as a committed run under ``<store>/quarantine``.
     Quarantined rows keep their ``reasons`` array.
@@ -103,12 +103,12 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str, store: str | N
     for t in RAW_TABLES:
         checked = rule_violations(raw[t], t, register if t in WELL_CHILDREN else None)
         tagged[t] = checked.withColumn(
-            "status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("valid")))
-    store_ = RunStore(spark, f"{store_root(spark, store)}/quarantine")
-    store_.publish(tagged, partition_by=["status"])
+            "row_state", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("valid")))
+    store_ = RunStore(spark, f"{store_root(spark, store, source_dir)}/quarantine")
+    store_.publish(tagged, partition_by=["row_state"])
     reasons = []
     for t in RAW_TABLES:
-        back = store_.read(t).where(F.col("status") == "quarantined")
+        back = store_.read(t).where(F.col("row_state") == "quarantined")
         reasons.append(back.select(F.lit(t).alias("table_name"),
                                    F.col(key_column(t)).cast("string").alias("row_key"),
                                    F.explode("reasons").alias("reason")))

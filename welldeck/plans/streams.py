@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from welldeck.plans.common import store_root
 from welldeck.sources import versions
+from welldeck.sources.files import is_folder
 from welldeck.streaming import pumps as sp
 from welldeck.streaming import telemetry as st
 
 
+def stream_files(spark: SparkSession, source_dir: str, file_glob: str) -> tuple[str, str]:
+    """Folder and file names to stream: a table is one file of the feed or a folder of files."""
+    table = f"{source_dir.rstrip('/')}/{file_glob}"
+    return (table, "*.parquet") if is_folder(spark, table) else (source_dir, file_glob)
+
+
 def stream_telemetry_daily(spark: SparkSession, source_dir: str, store: str | None = None,
                            file_glob: str = "telemetry.parquet",
                            max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,8 +26,9 @@ def stream_telemetry_daily(spark: SparkSession, source_dir: str, store: str | No
     checkpoint if it ran before) and returns the current statistics.
     """
     base = f"{store_root(spark, store)}/streams/telemetry_daily/{st.source_tag(source_dir, file_glob)}"
-    query = st.daily_stats_stream(spark, source_dir, f"{base}/output", f"{base}/checkpoint",
-                                  file_glob, max_files_per_trigger)
+    folder, files = stream_files(spark, source_dir, file_glob)
+    query = st.daily_stats_stream(spark, folder, f"{base}/output", f"{base}/checkpoint",
+                                  files, max_files_per_trigger)
     query.awaitTermination()
     return st.current_daily_stats(spark, f"{base}/output")
 
@@ -31,8 +39,9 @@ def stream_lake_ingest(spark: SparkSession, source_dir: str, lake_root: str | No
     """Append the telemetry stream to the lake exactly once; rows per day in the lake."""
     root = lake_root or f"{store_root(spark, None)}/stream_lake/{st.source_tag(source_dir, file_glob)}"
     table = f"{root}/raw/telemetry"
-    query = st.lake_ingest_stream(spark, source_dir, table, f"{root}/_checkpoints/telemetry",
-                                  file_glob, max_files_per_trigger)
+    folder, files = stream_files(spark, source_dir, file_glob)
+    query = st.lake_ingest_stream(spark, folder, table, f"{root}/_checkpoints/telemetry",
+                                  files, max_files_per_trigger)
     query.awaitTermination()
     return st.lake_day_counts(spark, table)
 
@@ -46,13 +55,14 @@ def stream_pump_anomalies(spark: SparkSession, source_dir: str, store: str | Non
     gets it fitted once from the feed's failure mart. Returns the alerts table.
     """
     from welldeck.plans.pumps import PumpModels
-    root = store_root(spark, store)
+    root = store_root(spark, store, source_dir)
     models = PumpModels(spark, source_dir, root)
     if not versions.exists(spark, models.iso_path):
         models.isolation()
     base = f"{root}/streams/pump_alerts/{st.source_tag(source_dir, file_glob)}"
-    query = sp.pump_alert_stream(spark, source_dir, models.iso_path, f"{base}/alerts",
-                                 f"{base}/checkpoint", file_glob, max_files_per_trigger)
+    folder, files = stream_files(spark, source_dir, file_glob)
+    query = sp.pump_alert_stream(spark, folder, models.iso_path, f"{base}/alerts",
+                                 f"{base}/checkpoint", files, max_files_per_trigger)
     query.awaitTermination()
     return spark.read.parquet(f"{base}/alerts").drop("date")
 

@@ -78,7 +78,9 @@ def build_pressure_flow_heatmap(ml_dataset: DataFrame, bins: int = 10) -> DataFr
 
     Bin bounds come from one min/max pass; a value at the maximum falls in the last bin.
     """
-    rows = ml_dataset.where(F.col("avg_pressure").isNotNull() & F.col("avg_flow").isNotNull())
+    # One stored copy serves the bounds and the bins: averages computed twice can differ in the last digit.
+    rows = (ml_dataset.where(F.col("avg_pressure").isNotNull() & F.col("avg_flow").isNotNull())
+            .select("avg_pressure", "avg_flow").checkpoint(eager=True))
     b = rows.agg(F.min("avg_pressure").alias("p0"), F.max("avg_pressure").alias("p1"),
                  F.min("avg_flow").alias("f0"), F.max("avg_flow").alias("f1")).first()
 
@@ -100,7 +102,7 @@ def build_top_wells(kpi: DataFrame, k: int = 10) -> DataFrame:
 def build_well_leaderboard(kpi: DataFrame) -> DataFrame:
     ranked = add_position(kpi, "avg_flow_tpd", ["well_id"], name="position",
                           descending=True, nulls_first=True)
-    return ranked.select(F.col("position").cast("int").alias("position"), *KPI_COLUMNS)
+    return ranked.select(F.col("position").cast("int").alias("position"), *KPI_COLUMNS).orderBy("position")
 
 
 def build_best_and_worst(kpi: DataFrame) -> DataFrame:
@@ -148,14 +150,14 @@ def well_daily_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_well_kpi(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Per-well KPI mart, published to the store, replacing the previous one."""
     kpi = build_well_kpi(RawTables(spark, source_dir).telemetry)
-    return publish_one(spark, store_root(spark, store), "mart_well_kpi", kpi)
+    return publish_one(spark, store_root(spark, store, source_dir), "mart_well_kpi", kpi)
 
 
 def mart_ml_dataset(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Daily features joined to that day's flow target, published to the store."""
     raw = RawTables(spark, source_dir)
     ds = build_ml_dataset(raw.telemetry, raw.well_targets)
-    return publish_one(spark, store_root(spark, store), "mart_ml_dataset", ds)
+    return publish_one(spark, store_root(spark, store, source_dir), "mart_ml_dataset", ds)
 
 
 def build_well_means(telemetry: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ one kind of missing value.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +48,15 @@ def check_schema(found: T.StructType, table: str) -> None:
             f"(missing={missing}, unexpected={extra}, wrong types={wrong})")
 
 
+def check_files(df: DataFrame, table: str) -> None:
+    """Check each file of a Parquet dataset, since the dataset's own schema is that of one file only."""
+    files = df.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            for schema in pool.map(lambda f: df.sparkSession.read.parquet(f).schema, files):
+                check_schema(schema, table)
+
+
 def to_declared(df: DataFrame, table: str, nan_to_null: bool = True) -> DataFrame:
     """Cast to the declared schema, in declared column order, NaN turned into NULL unless kept."""
     cols = []
@@ -71,7 +82,9 @@ def raw_path(source_dir: str, table: str) -> str:
 
 def read_raw_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one table's Parquet dataset at ``path`` under its declared schema."""
-    return load_typed(spark.read.parquet(path), table)
+    df = spark.read.parquet(path)
+    check_files(df, table)
+    return load_typed(df, table)
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -83,6 +96,7 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Raw ``table`` checked against and cast to its declared schema, values as stored (NaN kept)."""
     df = spark.read.parquet(raw_path(source_dir, table))
     check_schema(df.schema, table)
+    check_files(df, table)
     return to_declared(df, table, nan_to_null=False)
 
 
