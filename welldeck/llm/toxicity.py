@@ -245,7 +245,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("toxic")], ["a", "b", "toxic"])
 
     seen_by = terms.mapInArrow(strongest, "a double, b double, toxic int").toPandas()
-    weights = _fit_logistic(seen_by[["a", "b"]].to_numpy(), seen_by["toxic"].to_numpy(dtype=np.float64))
+    marks = seen_by["toxic"].to_numpy(dtype=np.float64)
+    # Without examples of both kinds, a document scores what its strongest term says.
+    weights = (_fit_logistic(seen_by[["a", "b"]].to_numpy(), marks) if 0 < marks.sum() < len(marks)
+               else np.array([0.0, 1.0, 0.0]))
     return ToxicityModel(letters, Lexicon(term, n["n01"] + n["n11"], n["n00"] + n["n10"], share([False, True])), weights)
 
 
