@@ -17,7 +17,7 @@ from welldeck.plans.common import store_root
 from welldeck.sources.concurrency import run_together
 from welldeck.sources.raw import RawTables
 from welldeck.sources.schemas import RAW_SCHEMAS
-from welldeck.sources.store import publish_one
+from welldeck.sources.store import publish_one, read_or_publish
 
 SENSOR_COLUMNS = RAW_SCHEMAS["pump_sensors"].fieldNames()
 FAILURE_MART_COLUMNS = SENSOR_COLUMNS + ["vibration_z", "is_anomaly", "failure_ts", "hours_to_failure"]
@@ -279,26 +279,32 @@ def pump_isolation_anomalies(spark: SparkSession, source_dir: str, store: str |
     return flagged.select("id", "failure_ts", "anomaly_score", "is_anomaly_iso")
 
 
+def published_predictions(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """The failure predictions mart as last published; models are fitted only where there is none."""
+    models = PumpModels(spark, source_dir, store)
+    return read_or_publish(spark, models.root, "mart_failure_predictions", models.predictions)
+
+
 def anomaly_timeline(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Scored pump readings over time for the anomaly chart."""
-    return build_anomaly_timeline(PumpModels(spark, source_dir, store).predictions())
+    return build_anomaly_timeline(published_predictions(spark, source_dir, store))
 
 
 def pump_vibration(spark: SparkSession, source_dir: str, pump_id: str = "P-W-000003",
                    store: str | None = None) -> DataFrame:
     """One pump's vibration over time."""
-    return build_pump_vibration(PumpModels(spark, source_dir, store).predictions(), pump_id)
+    return build_pump_vibration(published_predictions(spark, source_dir, store), pump_id)
 
 
 def pump_risk(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Mean and maximum failure risk per pump."""
-    return build_pump_risk(PumpModels(spark, source_dir, store).predictions())
+    return build_pump_risk(published_predictions(spark, source_dir, store))
 
 
 def pump_latest_readings(spark: SparkSession, source_dir: str, pump_id: str = "P-W-000003",
                          n: int = 10, store: str | None = None) -> DataFrame:
     """One pump's n most recent scored readings, oldest first."""
-    return build_pump_latest_readings(PumpModels(spark, source_dir, store).predictions(), pump_id, n)
+    return build_pump_latest_readings(published_predictions(spark, source_dir, store), pump_id, n)
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests

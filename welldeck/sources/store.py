@@ -11,6 +11,7 @@ number and writes everything again.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,3 +93,11 @@ def publish_one(spark: SparkSession, store_root: str, name: str, df: DataFrame)
     store = RunStore(spark, f"{store_root}/marts")
     store.publish({name: df})
     return store.read(name)
+
+
+def read_or_publish(spark: SparkSession, store_root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The published mart ``name``; built and published first where there is none yet."""
+    try:
+        return RunStore(spark, f"{store_root}/marts").read(name)
+    except FileNotFoundError:
+        return publish_one(spark, store_root, name, build())
