@@ -172,7 +172,7 @@ def test_quarantine_places_every_row_exactly_once(spark, tmp_path):
         source_rows = read_raw(spark, source, table).count()
         assert written.count() == source_rows
         flagged = {r.row_key for r in reasons if r.table_name == table}
-        quarantined = {str(r[0]) for r in written.where("status = 'quarantined'")
+        quarantined = {str(r[0]) for r in written.where("row_state = 'quarantined'")
                        .select(key_column(table)).collect()}
         assert flagged == quarantined
 
