@@ -17,7 +17,7 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ SPACE = "▁"
 CACHED_WORDS = 250_000
 MODEL_FILE = "piece_bpe_32k.model"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-_SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Letters and digits, or other signs, to which the raised 2 belongs.
+_PART = re.compile(rf"{SPACE}*[^\W_²]+|{SPACE}*(?:[^\w{SPACE}]|[_²])+|{SPACE}+")
 
 
 def read_model(path: str) -> bytes:
@@ -40,6 +42,23 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
+class _Recent(dict):
+    """Results of ``make`` for short keys; when it is full, those still in use come back from the older half."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make, self.older = make, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key) or self.make(key)
+        if len(key) <= 32:
+            if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 class PieceTransducer:
     """Encoder and decoder of one SentencePiece model, given as the bytes of its file."""
 
@@ -70,8 +89,11 @@ class PieceTransducer:
         self.openings = {p[:i] for p in self.ids for i in range(1, len(p))}
         self._edges: dict[int, dict[str, list[tuple[str, float]] | None]] = {0: {}, -1: {}}
         self._steps: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        # Nor does a part of it, unless a piece joins letters with other signs or unknown characters fuse.
+        cuts = _PART if self.bytes and all(_PART.fullmatch(p) for p in self.ids) else _WORD
+        self._parts = _Recent(self._packed)
+        self._words = _Recent(lambda word: b"".join([self._parts[p] for p in cuts.findall(SPACE + word)]))
+        self._cuts = cuts
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
@@ -209,25 +231,13 @@ class PieceTransducer:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
-        known = self._words
         if self.by_word and self.prefix and not self.squeeze and text and SPACE not in text:
             words = text.split(" ")
             if "" not in words:  # single spaces only: each word follows one
-                found = list(map(known.get, words))
-                if None in found:
-                    found = [self._remember(w, SPACE + w) if ids is None else ids for w, ids in zip(words, found)]
-                return np.frombuffer(b"".join(found), dtype=np.int32)
+                return np.frombuffer(b"".join(map(self._words.__getitem__, words)), dtype=np.int32)
         text = self.normalise(text)
-        words = _SEGMENT.findall(text) if self.by_word else [text] if text else []
-        return np.frombuffer(b"".join([known.get(w) or self._remember(w, w) for w in words]), dtype=np.int32)
-
-    def _remember(self, key: str, word: str) -> bytes:
-        ids = self._older.get(key) or self._packed(word)
-        if len(word) <= 32:
-            if len(self._words) >= CACHED_WORDS:  # words in use come back from the older half
-                self._older, self._words = self._words, {}
-            self._words[key] = ids
-        return ids
+        parts = self._cuts.findall(text) if self.by_word else [text] if text else []
+        return np.frombuffer(b"".join(map(self._parts.__getitem__, parts)), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; exact for texts without U+2581, unless the model squeezes spaces."""
