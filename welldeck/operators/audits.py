@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from welldeck.functions.columns import prefixed_id
 from welldeck.operators.joins import sized_broadcast
 from welldeck.sources.schemas import (DEFAULTS, MAX_LENGTHS, RAW_SCHEMAS, REQUIRED, UNIQUE_KEYS,
                                       key_column)
@@ -50,13 +51,34 @@ def audit_unique(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
 
 
 def audit_references(child: DataFrame, table: str, wells: DataFrame) -> DataFrame:
-    """Rows whose non-NULL well_id names no well, counted per table and well_id."""
+    """Rows whose non-NULL well_id names no well, counted per table and well_id.
+
+    Rows are counted before the join, so a well with many rows joins as one.
+    """
     known = sized_broadcast(wells.select("well_id").distinct())
-    return (child.where(F.col("well_id").isNotNull()).join(known, "well_id", "left_anti")
+    return (child.where(F.col("well_id").isNotNull())
             .groupBy("well_id").agg(F.count(F.lit(1)).alias("rows"))
+            .join(known, "well_id", "left_anti")
             .select(F.lit(table).alias("table_name"), "well_id", "rows"))
 
 
+def audit_pump_wells(child: DataFrame, table: str, wells: DataFrame) -> DataFrame:
+    """Rows whose well_id is NULL or does not fit their pump_id, counted, with the well the pump id names.
+
+    A pump is called ``P-<well_id>``, and a well's second one ``P-<well_id>-B``. Where a pump
+    id can be read both ways, it names the well whose first pump it is.
+    """
+    first = prefixed_id("P-", "well_id")
+    second = F.concat(first, F.lit("-B"))
+    fits = F.coalesce(F.col("pump_id").isin(first, second), F.lit(False))
+    wrong = child.where(~fits).groupBy("pump_id", "well_id").agg(F.count(F.lit(1)).alias("rows"))
+    named = (wells.where(F.col("well_id").isNotNull())
+             .select("well_id", F.posexplode(F.array(first, second)).alias("place", "pump_id"))
+             .groupBy("pump_id").agg(F.min_by("well_id", "place").alias("named_well")))
+    return (wrong.join(sized_broadcast(named), "pump_id", "left")
+            .select(F.lit(table).alias("table_name"), "pump_id", "well_id", "named_well", "rows"))
+
+
 def audited_columns(table: str) -> list[str]:
     return [c for c in RAW_SCHEMAS[table].fieldNames()
             if c in REQUIRED[table] or c in MAX_LENGTHS]

@@ -83,6 +83,12 @@ def audit_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_audit_references({t: raw[t] for t in RAW_TABLES})
 
 
+def audit_pump_wells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pump readings and failures whose well is missing or contradicts the pump id."""
+    raw = RawTables(spark, source_dir)
+    return _union([audits.audit_pump_wells(raw[t], t, raw.wells) for t in ("pump_sensors", "pump_failures")])
+
+
 def audit_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing required values and over-length strings per table and column."""
     raw = RawTables(spark, source_dir)
@@ -173,6 +179,14 @@ AUDIT_REFERENCES_SQL = "\nUNION ALL\n".join(
     f"WHERE well_id IS NOT NULL AND well_id NOT IN (SELECT well_id FROM wells WHERE well_id IS NOT NULL) "
     f"GROUP BY well_id" for t in WELL_CHILDREN)
 
+AUDIT_PUMP_WELLS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, pump_id, well_id,
+  coalesce((SELECT min(w.well_id) FROM wells w WHERE 'P-' || w.well_id = p.pump_id),
+           (SELECT min(w.well_id) FROM wells w WHERE 'P-' || w.well_id || '-B' = p.pump_id)) AS named_well, rows
+FROM (SELECT pump_id, well_id, count(*) AS rows FROM {t}
+      WHERE well_id IS NULL OR pump_id IS NULL OR pump_id NOT IN ('P-' || well_id, 'P-' || well_id || '-B')
+      GROUP BY 1, 2) p""" for t in ("pump_sensors", "pump_failures"))
+
 TELEMETRY_DEDUP_SQL = """
 WITH t AS (
   SELECT id, well_id, ts,
