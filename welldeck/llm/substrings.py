@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from welldeck.llm.tables import broadcast_if_small
+from welldeck.llm.tables import broadcast_if_small, join_counted
 from welldeck.llm.words import U64, WORD_BASE, Words, batch_words, span_hashes
 from welldeck.session import shared_dir, ship_package
 
@@ -112,9 +112,9 @@ def repeated_factors(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     indexed = texts.mapInArrow(_index_blocks(min_words),
                                "doc_id long, content long, blocks array<long>").checkpoint()
     block = indexed.select("doc_id", "content", F.explode("blocks").alias("block"))
-    recurring = (block.groupBy("block").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-                 .where("lo < hi").select("block"))
-    wanted = (block.join(recurring, "block").groupBy("doc_id", "content")
+    recurring = (block.groupBy("block").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n"))
+                 .where("lo < hi").select("block", "n"))
+    wanted = (join_counted(block, recurring, "block").groupBy("doc_id", "content")
               .agg(F.collect_set("block").alias("blocks"))).checkpoint()
     candidates = texts.join(broadcast_if_small(wanted, 32 + 8 * F.size("blocks")), ["doc_id", "content"])
     runs = candidates.mapInArrow(
@@ -122,9 +122,9 @@ def repeated_factors(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "doc_id long, content long, start int, passages array<long>").checkpoint()
     passage = runs.select("doc_id", "content", "start",
                           F.posexplode("passages").alias("shift", "passage"))
-    first = (passage.groupBy("passage").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-             .where("lo < hi").select("passage", "lo"))
-    hits = (passage.join(first, "passage").where("doc_id > lo")
+    first = (passage.groupBy("passage").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n"))
+             .where("lo < hi").select("passage", "lo", "n"))
+    hits = (join_counted(passage, first, "passage").where("doc_id > lo")
             .select("doc_id", "content", (F.col("start") + F.col("shift")).alias("at")))
     # Neighbouring passages overlap; each maximal chain of them is one factor.
     return (hits.groupBy("doc_id", "content").agg(F.sort_array(F.collect_set("at")).alias("at"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
+FREQUENT_KEYS = 10_000
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: Column, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -17,6 +18,21 @@ def broadcast_if_small(df: DataFrame, row_bytes: Column, max_bytes: int = BROADC
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def join_counted(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``keyed``, which has one row per key and the key's number of rows as ``n``.
+
+    Keys that hold more than 1 in ``FREQUENT_KEYS`` of the rows are joined by broadcast, so
+    their rows stay spread over the tasks they are in. There can be no more than
+    ``FREQUENT_KEYS`` of them. All others meet in a shuffle join.
+    """
+    keyed = keyed.checkpoint()
+    total = keyed.agg(F.sum("n").alias("n")).first()["n"] or 0
+    often = F.col("n") > total / FREQUENT_KEYS
+    frequent, rare = F.broadcast(keyed.where(often)), keyed.where(~often)
+    return (rows.join(frequent, key)
+            .unionByName(rows.join(frequent, key, "left_anti").join(rare, key)).drop("n"))
+
+
 def packed(df: DataFrame, name: str = "_row") -> DataFrame:
     """All columns as one struct, so that added columns never clash with the caller's."""
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias(name))
