@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from welldeck.llm.tables import broadcast_if_small, packed, replace_text
+from welldeck.llm.tables import broadcast_if_small, join_counted, packed, replace_text
 from welldeck.session import shared_dir
 
 MIN_LINES = 2
@@ -42,12 +42,13 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         F.col("at")[F.col("start") + min_lines - 1].alias("last"), "w.fingerprint", "w.run")
     # An occurrence is one place of a fingerprint; neighbouring windows may share it.
     shared = (window.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "content", "start")).alias("a"),
-                                                F.max(F.struct("doc_id", "content", "start")).alias("b"))
-              .where("a <> b").select("fingerprint"))
-    match = window.join(shared, "fingerprint")
+                                                F.max(F.struct("doc_id", "content", "start")).alias("b"),
+                                                F.count("*").alias("n"))
+              .where("a <> b").select("fingerprint", "n"))
+    match = join_counted(window, shared, "fingerprint")
     origin = (match.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("origin"), F.count("*").alias("n"))
-              .where("n > 1").select("run", "origin"))
-    later = match.join(origin, "run").where(
+              .where("n > 1"))
+    later = join_counted(match, origin, "run").where(
         "doc_id > origin.doc_id OR (doc_id = origin.doc_id AND start > origin.start)")
     return later.groupBy("doc_id", "content").agg(
         F.sort_array(F.collect_set(F.struct("first", "last"))).alias("runs"))
