@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from welldeck.operators import ordering
 from welldeck.operators.ordering import add_position, average_rank
 from welldeck.operators.stats import exact_quantiles, kth_values
 from welldeck.operators.timeseries import prior_maximum
@@ -31,20 +34,27 @@ def test_exact_quantiles_property(spark, xs, q):
     assert abs(got - float(np.percentile(np.array(xs, dtype=float), q * 100))) < 1e-9
 
 
-def test_add_position_across_many_buckets(spark):
+@pytest.fixture()
+def many_parts(spark):
+    """Sorts keep all their partitions, however small."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_add_position_across_many_parts(spark, many_parts):
     rng = np.random.default_rng(3)
     pdf = pd.DataFrame({"k": np.arange(3_000), "v": rng.integers(0, 200, 3_000).astype(float)})
     pdf.loc[::97, "v"] = np.nan
     df = spark.createDataFrame(pdf).selectExpr("k", "nanvl(v, CAST(NULL AS DOUBLE)) AS v")
-    got = add_position(df, "v", ["k"], name="pos", descending=True, nulls_first=True,
-                       rows_per_bucket=100).toPandas()
+    got = add_position(df, "v", ["k"], name="pos", descending=True, nulls_first=True).toPandas()
     expect = pdf.assign(null=pdf.v.isna()).sort_values(["null", "v", "k"], ascending=[False, False, True])
     expect["pos"] = np.arange(1, len(pdf) + 1)
     merged = got.merge(expect[["k", "pos"]], on="k", suffixes=("", "_e"))
     assert (merged.pos == merged.pos_e).all()
 
 
-def test_average_rank_matches_pandas(spark):
+def test_average_rank_matches_pandas(spark, many_parts):
     rng = np.random.default_rng(4)
     pdf = pd.DataFrame({"k": np.arange(500), "v": rng.integers(0, 40, 500).astype(float)})
     got = average_rank(spark.createDataFrame(pdf), "v", "r").toPandas().set_index("k").r
@@ -65,21 +75,19 @@ def test_prior_maximum_across_chunks_matches_brute_force(spark):
     assert same.all()
 
 
-def test_add_position_splits_a_heavy_value(spark):
+def test_add_position_splits_a_heavy_value(spark, many_parts):
     rng = np.random.default_rng(9)
     n = 4_000
     v = rng.integers(0, 1_000, n).astype(float)
     v[: n * 2 // 5] = 500.0  # two fifths of the rows share one value
     pdf = pd.DataFrame({"k": rng.permutation(n), "v": v})
     df = spark.createDataFrame(pdf)
-    got = add_position(df, "v", ["k"], name="pos", rows_per_bucket=200).toPandas()
+    got = add_position(df, "v", ["k"], name="pos").toPandas()
     expect = pdf.sort_values(["v", "k"]).assign(pos=np.arange(1, n + 1))
     merged = got.merge(expect[["k", "pos"]], on="k", suffixes=("", "_e"))
     assert (merged.pos == merged.pos_e).all()
-    from welldeck.operators import ordering
-    key = df["v"]
-    pivots, heavy = ordering._pivots(df, key, 200)
-    assert heavy and heavy[0][0] == 500.0
+    parts = ordering._sorted_parts(df, [F.col("v"), F.col("k")]).where("v = 500").select("_part").distinct().count()
+    assert parts > 1
 
 
 def test_exact_quantiles_on_a_column_beyond_the_fetch_bound(spark):

@@ -20,8 +20,7 @@ BUILDERS = {
                                                                      raw["pump_failures"]),
     "mart_logistics": lambda raw: logistics.build_mart_logistics(raw["deliveries"]),
     "late_arrivals": lambda raw: late_arrivals(raw["telemetry"]),
-    "row_ids": lambda raw: add_position(raw["telemetry"].select("id", "ts"), "ts", ["id"], "row_id",
-                                        rows_per_bucket=5_000),
+    "row_ids": lambda raw: add_position(raw["telemetry"].select("id", "ts"), "ts", ["id"], "row_id"),
 }
 
 

@@ -1,6 +1,6 @@
 """Keyed merges: keep the latest row per key, drop repeated readings.
 
-Both are single hash aggregations (``max_by`` / ``min``) with a partial phase,
+Both are single aggregations (``max_by`` / ``min``) with a partial phase,
 so a key holding many rows is reduced inside each task before the shuffle.
 """
 

@@ -11,6 +11,8 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     Model fitting and Python scoring cost far more per row than a scan, so an
     input that arrives in fewer partitions than there are cores (one small file)
     is spread first. Inputs that already have enough partitions pass unchanged.
+    ``df`` should be a scan or a checkpoint: counting the partitions of a join or an
+    aggregate runs its shuffles.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

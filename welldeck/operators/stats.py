@@ -38,88 +38,76 @@ def kth_values(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int
                initial_pivots: dict[str, list] | None = None) -> dict[str, dict[int, float]]:
     """Exact k-th smallest non-NULL values (1-based ranks) for several columns at once.
 
+    Each rank is searched in a bracket of its own, which two neighbouring ranks share.
     ``counts`` holds each column's non-NULL count; ``initial_pivots`` may supply
-    sketch pivots for the first round, taken over the whole column. Returns
+    sketch pivots around a column's only bracket, taken over the whole column. Returns
     ``{col: {rank: value}}``.
     """
-    state = {}
-    for col, rs in ranks.items():
-        rs = sorted(set(rs))
-        if not rs:
-            continue
-        state[col] = {"ranks": rs, "lo": None, "hi": None, "below": 0, "inside": counts[col],
-                      "margin": 2.0 / accuracy}
-    resolved = _fetch_sketch_brackets(df, state, initial_pivots or {}, max_bracket_rows)
-
-    for _ in range(12):
-        open_cols = [c for c, s in state.items()
-                     if s["inside"] > max_bracket_rows and c not in resolved]
-        if not open_cols:
-            break
-        # Pass 1: sketch pivots inside each column's current bracket.
-        aggs = []
-        given = {c: initial_pivots[c] for c in open_cols
-                 if initial_pivots and initial_pivots.get(c) and state[c]["lo"] is None
-                 and state[c]["margin"] == 2.0 / accuracy}
-        for col in [c for c in open_cols if c not in given]:
-            s = state[col]
-            c = F.col(col)
-            inside = F.when(_bracket_filter(c, s["lo"], s["hi"]), c)
-            local_lo = (s["ranks"][0] - s["below"] - 1) / s["inside"]
-            local_hi = (s["ranks"][-1] - s["below"]) / s["inside"]
-            qs = [max(0.0, local_lo - s["margin"]), min(1.0, local_hi + s["margin"])]
-            aggs.append(F.percentile_approx(inside, qs, accuracy).alias(col))
-        pivots = dict(given)
-        if aggs:
-            row = df.agg(*aggs).first()
-            pivots.update({c: row[c] for c in open_cols if c not in given})
-        # Pass 2: exact counts below and inside the proposed brackets.
-        aggs = []
-        for col in open_cols:
-            s = state[col]
-            c = F.col(col)
-            new_lo, new_hi = pivots[col]
-            within_old = _bracket_filter(c, s["lo"], s["hi"])
-            aggs.append(F.count_if(within_old & (c < F.lit(new_lo))).alias(f"{col}__lt"))
-            aggs.append(F.count_if(within_old & (c >= F.lit(new_lo)) & (c <= F.lit(new_hi)))
-                        .alias(f"{col}__in"))
-        counted = df.agg(*aggs).first()
-        for col in open_cols:
-            s = state[col]
-            new_lo, new_hi = pivots[col]
-            below = s["below"] + counted[f"{col}__lt"]
-            inside = counted[f"{col}__in"]
-            if below < s["ranks"][0] and below + inside >= s["ranks"][-1]:
-                if inside >= s["inside"]:
-                    # The sketch cannot split the bracket further (heavy ties):
-                    # its values are few distinct ones, fetch them as they are.
-                    s["inside"] = 0
-                s.update(lo=new_lo, hi=new_hi, below=below)
-                if s["inside"]:
-                    s["inside"] = inside
+    brackets = []
+    for col, wanted in ranks.items():
+        runs: list[list[int]] = []
+        for rank in sorted(set(wanted)):
+            if runs and runs[-1] == [rank - 1]:
+                runs[-1].append(rank)
             else:
-                s["margin"] *= 4
-
-    # Final pass: fetch each bracket as (value, count) pairs, bounded in size.
-    parts = []
-    for col, s in [(c, st) for c, st in state.items() if c not in resolved]:
-        c = F.col(col)
-        parts.append(
-            df.where(c.isNotNull() & _bracket_filter(c, s["lo"], s["hi"]))
-            .select(F.lit(col).alias("column"), c.cast("double").alias("value")))
-    if not parts:
-        return resolved
-    hist = parts[0]
-    for part in parts[1:]:
-        hist = hist.unionByName(part)
-    rows = hist.groupBy("column", "value").count().collect()
-    by_col: dict[str, list[tuple[float, int]]] = {}
-    for r in rows:
-        by_col.setdefault(r["column"], []).append((r["value"], r["count"]))
-    result = dict(resolved)
-    for col, s in state.items():
-        if col not in resolved:
-            result[col] = _walk(sorted(by_col.get(col, [])), s["below"], s["ranks"])
+                runs.append([rank])
+        given = (initial_pivots or {}).get(col) if len(runs) == 1 else None
+        brackets += [{"col": col, "ranks": run, "lo": None, "hi": None, "below": 0, "inside": counts[col],
+                      "margin": 2.0 / accuracy, "pivots": given} for run in runs]
+    while still_open := [b for b in brackets if b["inside"] > max_bracket_rows]:
+        _propose_pivots(df, still_open, accuracy)
+        _count_brackets(df, still_open, accuracy)
+    return _fetch_brackets(df, brackets)
+
+
+def _inside(b: dict) -> Column:
+    return _bracket_filter(F.col(b["col"]), b["lo"], b["hi"])
+
+
+def _propose_pivots(df: DataFrame, brackets: list[dict], accuracy: int) -> None:
+    """Sketch pivots around the wanted ranks of each bracket, in one pass."""
+    missing = [b for b in brackets if b["pivots"] is None]
+    aggs = []
+    for i, b in enumerate(missing):
+        first, last = b["ranks"][0] - b["below"] - 1, b["ranks"][-1] - b["below"]
+        around = [max(0.0, first / b["inside"] - b["margin"]), min(1.0, last / b["inside"] + b["margin"])]
+        aggs.append(F.percentile_approx(F.when(_inside(b), F.col(b["col"])), around, accuracy).alias(f"b{i}"))
+    if aggs:
+        for b, pivots in zip(missing, df.agg(*aggs).first()):
+            b["pivots"] = pivots
+
+
+def _count_brackets(df: DataFrame, brackets: list[dict], accuracy: int) -> None:
+    """Count the rows below and between the pivots, in one pass, and narrow the brackets to them."""
+    aggs = []
+    for i, b in enumerate(brackets):
+        c, (lo, hi) = F.col(b["col"]), b["pivots"]
+        aggs += [F.count_if(_inside(b) & (c < F.lit(lo))).alias(f"below{i}"),
+                 F.count_if(_inside(b) & (c >= F.lit(lo)) & (c <= F.lit(hi))).alias(f"inside{i}")]
+    counted = df.agg(*aggs).first()
+    for i, b in enumerate(brackets):
+        (lo, hi), b["pivots"] = b["pivots"], None
+        below, inside = b["below"] + counted[f"below{i}"], counted[f"inside{i}"]
+        if below < b["ranks"][0] and below + inside >= b["ranks"][-1]:
+            # A bracket that no longer shrinks holds heavy ties, so few distinct values: it is done.
+            b.update(lo=lo, hi=hi, below=below, margin=2.0 / accuracy, inside=inside if inside < b["inside"] else 0)
+        else:
+            b["margin"] *= 4
+
+
+def _fetch_brackets(df: DataFrame, brackets: list[dict]) -> dict[str, dict[int, float]]:
+    """The wanted values, from the (value, count) pairs inside all brackets, fetched in one pass."""
+    result: dict[str, dict[int, float]] = {}
+    if not brackets:
+        return result
+    cells = [F.when(F.col(b["col"]).isNotNull() & _inside(b), F.struct(
+        F.lit(i).alias("bracket"), F.col(b["col"]).cast("double").alias("value"))) for i, b in enumerate(brackets)]
+    pairs: list[list[tuple[float, int]]] = [[] for _ in brackets]
+    for r in (df.select(F.explode(F.array_compact(F.array(*cells))).alias("cell"))
+              .groupBy("cell.bracket", "cell.value").count().collect()):
+        pairs[r["bracket"]].append((r["value"], r["count"]))
+    for b, found in zip(brackets, pairs):
+        result.setdefault(b["col"], {}).update(_walk(sorted(found), b["below"], b["ranks"]))
     return result
 
 
@@ -135,44 +123,6 @@ def _walk(pairs: list[tuple[float, int]], below: int, ranks: list[int]) -> dict[
     return found
 
 
-def _fetch_sketch_brackets(df: DataFrame, state: dict, pivots: dict, max_rows: int) -> dict:
-    """One pass that fetches each column's first sketch bracket with the count below it.
-
-    Values under the bracket are counted under a NULL value; at most ``max_rows``
-    pairs per column are fetched. Columns whose bracket is small enough and holds
-    their ranks are resolved; the others continue with the counting loop.
-    """
-    cols = [c for c, s in state.items() if s["inside"] > max_rows and pivots.get(c)]
-    if not cols:
-        return {}
-    parts = []
-    for col in cols:
-        lo, hi = pivots[col]
-        c = F.col(col)
-        parts.append(df.where(c.isNotNull() & (c <= F.lit(hi)))
-                     .select(F.lit(col).alias("column"),
-                             F.when(c >= F.lit(lo), c.cast("double")).alias("value")))
-    hist = parts[0]
-    for part in parts[1:]:
-        hist = hist.unionByName(part)
-    rows = (hist.groupBy("column", "value").count()
-            .limit(len(cols) * (max_rows + 2)).collect())
-    by_col: dict[str, list] = {}
-    for r in rows:
-        by_col.setdefault(r["column"], []).append((r["value"], r["count"]))
-    resolved = {}
-    for col in cols:
-        pairs = by_col.get(col, [])
-        if len(rows) >= len(cols) * (max_rows + 2) or len(pairs) > max_rows + 1:
-            continue
-        below = sum(cnt for v, cnt in pairs if v is None)
-        inside = sorted((v, cnt) for v, cnt in pairs if v is not None)
-        s = state[col]
-        if below < s["ranks"][0] and below + sum(cnt for _, cnt in inside) >= s["ranks"][-1]:
-            resolved[col] = _walk(inside, below, s["ranks"])
-    return resolved
-
-
 def exact_quantiles(df: DataFrame, cols: list[str], q: float,
                     interpolation: str = "midpoint") -> dict[str, float | None]:
     """Exact quantile ``q`` of each column, NULLs skipped; NULL for an empty column.
@@ -180,7 +130,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], q: float,
     ``interpolation='midpoint'`` with q=0.5 is the median (the mean of the two
     middle values for an even count); ``'linear'`` is NumPy's default percentile.
     The first pass takes each column's count together with sketch pivots around
-    ``q``, so a column that fits the fetch bound costs two passes, a larger one three.
+    ``q``, so a column that fits the fetch bound costs two passes, a larger one three or more.
     """
     return exact_quantiles_with(df, cols, q, interpolation)[0]
 
