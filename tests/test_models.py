@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from table_checks import data_dir
+from table_checks import assert_same_rows, data_dir, duck
 from welldeck.models import regression
 from welldeck.models.delay import fit_delay_model, weather_slots
 from welldeck.models.isolation import IsolationForestModel, fit_isolation_forest
@@ -150,3 +150,29 @@ def test_streamed_alerts_equal_batch_scoring(spark, tmp_path):
     assert sorted(alerts.id) == sorted(expected.id)
     again = streams.stream_pump_anomalies(spark, source, str(tmp_path)).toPandas()
     assert len(again) == len(alerts)
+
+
+def test_marts_are_readable_by_name_after_one_refresh(spark, tmp_path):
+    source, store = data_dir("sf0.001"), str(tmp_path)
+    got = refresh.publish_mart_tables(spark, source, store).collect()
+    assert_same_rows(got, duck(source, refresh.PUBLISH_MART_TABLES_SQL))
+    shown = {r["mart_name"]: spark.table(f"marts.{r['mart_name']}").inputFiles() for r in got}
+    # Publishing one mart anew changes nothing for those who read by name.
+    pumps.mart_failure_predictions(spark, source, store)
+    assert_same_rows(refresh.publish_mart_tables(spark, source, store).collect(), got)
+    assert shown == {name: spark.table(f"marts.{name}").inputFiles() for name in shown}
+
+
+def test_a_refresh_that_fails_in_training_can_be_run_again(spark, tmp_path, monkeypatch):
+    source, store = data_dir("sf0.001"), str(tmp_path)
+
+    def fails(*args):
+        raise RuntimeError("no executor left")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "train_and_score", fails)
+        with pytest.raises(RuntimeError):
+            refresh.full_refresh(spark, source, store)
+    assert refresh.RunStore(spark, f"{store}/marts").read("mart_production").count() > 0
+    assert not refresh.RunStore(spark, f"{store}/refreshes").snapshot().tables
+    assert_same_rows(refresh.full_refresh(spark, source, store).collect(), duck(source, refresh.FULL_REFRESH_SQL))

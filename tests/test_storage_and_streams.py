@@ -13,6 +13,7 @@ from welldeck.plans import lake as lake_jobs
 from welldeck.plans import production, streams
 from welldeck.sources import files, lake
 from welldeck.sources.raw import SchemaMismatch, read_raw, read_raw_path
+from welldeck.sources.concurrency import run_together
 from welldeck.sources.store import RunStore
 from welldeck.streaming import telemetry as st
 
@@ -81,12 +82,23 @@ def test_range_read_prunes_to_the_requested_days(spark, tmp_path):
         "DATE '2025-02-14'", "DATE '2025-02-03'")))
 
 
+def test_publishers_at_once_both_succeed_and_snapshots_stay(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    first = store.publish({"a": spark.range(1), "b": spark.range(1)})
+    run_together(lambda n: store.publish({f"t{n}": spark.range(n)}), [2, 3, 4, 5])
+    store.publish({"a": spark.range(9)})
+    last = store.snapshot()
+    assert last.number == 6 and [last.read(f"t{n}").count() for n in (2, 3, 4, 5)] == [2, 3, 4, 5]
+    assert last.read("a").count() == 9 and last.read("b").count() == 1
+    assert first.read("a").count() == 1  # a reader that keeps its snapshot sees no later publish
+
+
 def test_uncommitted_runs_are_never_read(spark, tmp_path):
     root = str(tmp_path / "marts")
     store = RunStore(spark, root)
     store.publish({"a": spark.range(3), "b": spark.range(4)})
-    # A later run that stopped before its commit marker.
-    spark.range(10).write.parquet(f"{root}/run=000002/a")
+    # A later publish that stopped before its commit.
+    spark.range(10).write.parquet(f"{root}/data/stopped/a")
     assert store.read("a").count() == 3 and store.read("b").count() == 4
     store.publish({"a": spark.range(5), "b": spark.range(6)})
     assert store.read("a").count() == 5 and store.read("b").count() == 6

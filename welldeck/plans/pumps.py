@@ -167,23 +167,28 @@ class PumpModels:
 
     The isolation forest flags the most isolated 5% of rows; the risk forest is a
     50-tree regression forest on the 48-hour failure label, predicted on the
-    rows it was fit on. Both are saved under ``<store>/models``.
+    rows it was fit on. Both are saved under ``<store>/models``. ``mart`` is the published
+    failure mart, if there is one of this feed; else it is built here.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: str | None = None, seed: int = 42):
+    def __init__(self, spark: SparkSession, source_dir: str, store: str | None = None, seed: int = 42,
+                 mart: DataFrame | None = None):
         self.spark = spark
         self.raw = RawTables(spark, source_dir)
         self.root = store_root(spark, store, source_dir)
         self.iso_path = f"{self.root}/models/isolation_forest"
         self.risk_path = f"{self.root}/models/failure_risk"
         self.seed = seed
+        self.mart = mart
         self._training = None
         self._flagged = None
         self._risk = None
         self._predictions = None
 
     def training_rows(self) -> DataFrame:
-        mart = build_mart_failures(self.raw.pump_sensors, self.raw.pump_failures)
+        mart = self.mart
+        if mart is None:
+            mart = build_mart_failures(self.raw.pump_sensors, self.raw.pump_failures)
         return label_horizon(drop_incomplete(mart, PUMP_FEATURES))
 
     def isolation(self) -> DataFrame:
@@ -198,7 +203,9 @@ class PumpModels:
 
     def _rows(self) -> DataFrame:
         if self._training is None:
-            self._training = self.training_rows().checkpoint(eager=True)
+            rows = self.training_rows()
+            # A published mart is read again where it is needed, only the columns asked for.
+            self._training = rows if self.mart is not None else rows.checkpoint(eager=True)
         return self._training
 
     def risk(self):

@@ -110,11 +110,11 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str, store: str | N
         checked = rule_violations(raw[t], t, register if t in WELL_CHILDREN else None)
         tagged[t] = checked.withColumn(
             "row_state", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("valid")))
-    store_ = RunStore(spark, f"{store_root(spark, store, source_dir)}/quarantine")
-    store_.publish(tagged, partition_by=["row_state"])
+    published = RunStore(spark, f"{store_root(spark, store, source_dir)}/quarantine").publish(
+        tagged, partition_by=["row_state"])
     reasons = []
     for t in RAW_TABLES:
-        back = store_.read(t).where(F.col("row_state") == "quarantined")
+        back = published.read(t).where(F.col("row_state") == "quarantined")
         reasons.append(back.select(F.lit(t).alias("table_name"),
                                    F.col(key_column(t)).cast("string").alias("row_key"),
                                    F.explode("reasons").alias("reason")))

@@ -1,17 +1,20 @@
-"""Publishing marts as whole runs, and versioned tables.
-
-Spark has no multi-table transaction, so a publish writes every table of a run
-into its own folder ``<root>/run=NNNNNN/<table>`` and then creates one commit
-marker ``<root>/run=NNNNNN/_COMMITTED``. Readers resolve a table to the newest
-committed run that holds it, so they see all tables of a run or none of them. A
-run that stopped before its marker is never read; a rerun takes the next run
-number and writes everything again.
+"""Publishing tables together, and reading them as one snapshot.
+
+Spark has no multi-table transaction, so a publish first writes its tables into a
+folder of its own and then adds one numbered commit, ``<root>/commits/NNNNNNNN.json``,
+that lists where every current table of the store lies, its own and the earlier ones.
+Readers take the newest commit, so they see all tables of a publish or none of them, and
+a reader that keeps its snapshot is not touched by later publishes. A commit number can be
+taken only once: of two publishers at the same time, the later one takes the next number
+and builds on the other's list. Tables of a publish that stopped are in no list.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +22,6 @@ from pyspark.sql import functions as F
 from welldeck.sources import files
 from welldeck.sources.concurrency import run_together
 
-COMMIT_MARKER = "_COMMITTED"
-
-
 def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write."""
@@ -33,66 +33,66 @@ def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
     return int(obs.get["rows"])
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables of one commit: for each name its path and number of rows."""
+    spark: SparkSession
+    number: int
+    tables: dict[str, dict]
+
+    def path(self, name: str) -> str:
+        if name not in self.tables:
+            raise FileNotFoundError(f"no table {name} has been published")
+        return self.tables[name]["path"]
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def rows(self, name: str) -> int:
+        return self.tables[name]["rows"]
+
+
 class RunStore:
-    """Tables published together in numbered, committed runs under ``root``."""
+    """Tables published together, in numbered commits under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _runs(self) -> list[int]:
-        runs = []
-        for name in files.list_names(self.spark, self.root):
-            if name.startswith("run="):
-                runs.append(int(name[4:]))
-        return sorted(runs)
-
-    def _run_dir(self, run: int) -> str:
-        return f"{self.root}/run={run:06d}"
-
-    def committed(self):
-        """(run, manifest) of committed runs, newest first, read lazily one marker at a time."""
-        for run in reversed(self._runs()):
-            marker = f"{self._run_dir(run)}/{COMMIT_MARKER}"
-            if files.exists(self.spark, marker):
-                yield run, json.loads(files.read_text(self.spark, marker))
-
-    def publish(self, frames: dict[str, DataFrame],
-                partition_by: list[str] | None = None) -> dict[str, int]:
-        """Write all ``frames`` into a new run (concurrently) and commit it; returns rows per table."""
-        runs = self._runs()
-        run = (runs[-1] + 1) if runs else 1
-        run_dir = self._run_dir(run)
+    def snapshot(self) -> Snapshot:
+        """The newest commit; a store without one has no tables."""
+        names = [n for n in files.list_names(self.spark, f"{self.root}/commits", dirs_only=False)
+                 if n.endswith(".json") and not n.startswith(".")]
+        if not names:
+            return Snapshot(self.spark, 0, {})
+        return Snapshot(self.spark, int(max(names)[:-5]),
+                        json.loads(files.read_text(self.spark, f"{self.root}/commits/{max(names)}")))
+
+    def commit(self, tables: dict[str, dict]) -> Snapshot:
+        """Make written ``tables`` (path and rows by name) current; other tables stay as they are."""
+        while True:
+            last = self.snapshot()
+            new = Snapshot(self.spark, last.number + 1, last.tables | tables)
+            if files.create_text(self.spark, f"{self.root}/commits/{new.number:08d}.json",
+                                 json.dumps(new.tables, sort_keys=True)):
+                return new
+
+    def publish(self, frames: dict[str, DataFrame], partition_by: list[str] | None = None) -> Snapshot:
+        """Write all ``frames`` (concurrently), then commit them together."""
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
         names = list(frames)
-        written = run_together(lambda name: write_counted(frames[name], f"{run_dir}/{name}",
+        written = run_together(lambda name: write_counted(frames[name], f"{folder}/{name}",
                                                           partition_by=partition_by), names)
-        counts = dict(zip(names, written))
-        files.write_text(self.spark, f"{run_dir}/{COMMIT_MARKER}",
-                         json.dumps({"tables": counts}, sort_keys=True))
-        return counts
-
-    def path(self, name: str) -> str:
-        for run, manifest in self.committed():
-            if name in manifest["tables"]:
-                return f"{self._run_dir(run)}/{name}"
-        raise FileNotFoundError(f"no committed run under {self.root} holds {name}")
+        return self.commit({name: {"path": f"{folder}/{name}", "rows": rows} for name, rows in zip(names, written)})
 
     def read(self, name: str) -> DataFrame:
-        """The table ``name`` from the newest committed run that holds it."""
-        return self.spark.read.parquet(self.path(name))
-
-    def counts(self, name: str) -> int:
-        for _, manifest in self.committed():
-            if name in manifest["tables"]:
-                return int(manifest["tables"][name])
-        raise FileNotFoundError(name)
+        """The table ``name`` as last published."""
+        return self.snapshot().read(name)
 
 
 def publish_one(spark: SparkSession, store_root: str, name: str, df: DataFrame) -> DataFrame:
-    """Publish one mart as its own run and return it read back from the store."""
-    store = RunStore(spark, f"{store_root}/marts")
-    store.publish({name: df})
-    return store.read(name)
+    """Publish one mart by itself and return it read back from the store."""
+    return RunStore(spark, f"{store_root}/marts").publish({name: df}).read(name)
 
 
 def read_or_publish(spark: SparkSession, store_root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
