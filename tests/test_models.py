@@ -176,3 +176,28 @@ def test_a_refresh_that_fails_in_training_can_be_run_again(spark, tmp_path, monk
     assert refresh.RunStore(spark, f"{store}/marts").read("mart_production").count() > 0
     assert not refresh.RunStore(spark, f"{store}/refreshes").snapshot().tables
     assert_same_rows(refresh.full_refresh(spark, source, store).collect(), duck(source, refresh.FULL_REFRESH_SQL))
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_delay_factors_match_least_squares_with_a_column_per_weather(spark, sf):
+    rows = spark.read.parquet(f"{data_dir(sf)}/deliveries.parquet").select(
+        "weather", "distance_km", "volume_m3", "delay_hours").toPandas()
+    for c in ("distance_km", "volume_m3"):
+        rows[c] = rows[c].fillna(rows[c].median())
+    rows = rows[rows.delay_hours.notna()]
+    weather = rows.weather.fillna("(none)")
+    levels = sorted(weather.unique())
+    slopes = rows[["distance_km", "volume_m3"]].to_numpy()
+    x = np.column_stack([*[weather == w for w in levels], slopes - slopes.mean(axis=0)]).astype(float)
+    hours = np.linalg.lstsq(x, rows.delay_hours.to_numpy())[0]
+    got = {(r.factor, r.level): r for r in logistics.delay_factors(spark, data_dir(sf)).collect()}
+    expect = {("weather", None if w == "(none)" else w): h for w, h in zip(levels, hours)}
+    expect |= {("distance_km", None): hours[-2], ("volume_m3", None): hours[-1]}
+    assert got.keys() == expect.keys()
+    assert all(abs(got[k].hours - h) < 1e-8 for k, h in expect.items())
+    assert sum(r.rows for k, r in got.items() if k[0] == "weather") == got["distance_km", None].rows == len(rows)
+
+
+def test_delay_factors_of_no_deliveries(spark):
+    empty = spark.createDataFrame([], "weather string, distance_km double, volume_m3 double, delay_hours double")
+    assert logistics.build_delay_factors(empty).collect() == []
