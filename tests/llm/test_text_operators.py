@@ -59,21 +59,29 @@ def test_repeated_passages(docs):
     assert got == want and any(v[1] for v in want.values())
 
 
-def test_repeated_lines(docs):
+@pytest.mark.parametrize("least", [1, 2])
+def test_repeated_lines(docs, least):
     seen, want = {}, {}
     for i, text, *_ in sorted(ROWS):
         raw = (text or "").split("\n")
         full = [(k, t) for k, x in enumerate(raw) if (t := x.strip(" \t\v\f\r"))]
         gone = set()
-        for k in range(len(full) - 1):
-            if seen.setdefault((full[k][1], full[k + 1][1]), (i, k)) < (i, k):
-                gone.update(range(full[k][0], full[k + 1][0] + 1))
+        for k in range(len(full) - least + 1):
+            if seen.setdefault(tuple(t for _, t in full[k:k + least]), (i, k)) < (i, k):
+                gone.update(range(full[k][0], full[k + least - 1][0] + 1))
         want[i] = None if text is None else "\n".join(x for k, x in enumerate(raw) if k not in gone)
-    got = lines.remove_repeated_lines(docs)
+    got = lines.remove_repeated_lines(docs, least)
     assert got.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in got.collect()} == want
 
 
+def test_one_repeated_line_is_enough(spark):
+    long = "a long passage that is written as one line " * 8
+    rows = [(1, f"first\n{long}\nnext"), (2, f"other\n{long}\nmore"), (3, long), (4, "alone")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: rows[0][1], 2: "other\nmore", 3: "", 4: "alone"}
+
+
 def test_near_duplicate_groups(docs):
     prints = {}
     for i, text, *_ in ROWS:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from welldeck.llm.tables import broadcast_if_small, join_counted, packed, replace_text
 from welldeck.session import shared_dir
 
-MIN_LINES = 2
+MIN_LINES = 1   # a single line that stands earlier is a repeat, whatever its neighbours
 _BLANKS = r" \t\u000B\f\r"
 
 
