@@ -202,6 +202,12 @@ def test_html_main_text(spark):
     assert got == {0: "Head & tail One two three four five", 1: "", 2: ""} | {10 + i: f"Story {i} is new" for i in range(6)}
 
 
+def test_html_repeated_label_keeps_what_stands_below(spark):
+    pages = [f"<body><a href='#main'>Skip to content</a><div>Latest<section><p>Story {i} is new</p></section></div>" for i in range(6)]
+    frame = spark.createDataFrame([(i, f"http://site.c/{i}", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.extract_text(frame).collect()} == {i: f"Story {i} is new" for i in range(6)}
+
+
 def test_toxicity_finds_disguised_words(spark):
     rng = random.Random(3)
     plain = "the house stands near a quiet river and many people walk there every morning with their dogs".split()
