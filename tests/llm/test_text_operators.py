@@ -208,6 +208,22 @@ def test_html_repeated_label_keeps_what_stands_below(spark):
     assert {r["page_id"]: r["text"] for r in html_text.extract_text(frame).collect()} == {i: f"Story {i} is new" for i in range(6)}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<body class='no-sidebar'><article>Text", "Text"),
+    ("<div class='content with-sidebar'><article>Text</article></div>", "Text"),
+    ("<div class='sidebar'><div id=menu><main class=widget>Text</main>more</div></div>", "Text"),
+    ("<article>A<section id='related-work'>B</section><section id='share-price'>C</section></article>", "A B C"),
+    ("<article>A<div class='related-posts'>B</div><div class='box cookie_bar'>C</div>D</article>", "A D"),
+    ("<article>A<div class=comments><article>B</article></div></article>", "A"),
+    ("<article>One <span class='ad'>buy <span>now</span> here</span>two <a class=share>x</a><i>three</i></article>", "One two three"),
+    ("<article>A <a class=promo><div>B <b>C</b> D</div>E</a>F<ul><li>G<span class=ad>H<li>I</ul></article>", "A F G I"),
+    ("<article><pre>x = 1 <span class='token comment'># one</span></pre></article>", "x = 1 # one"),
+    ("<aside><article>A</article></aside><p>B", "B"),
+])
+def test_html_names_of_noise(html, text):
+    assert " ".join(b[2] for b in html_text.Page(html).blocks) == text
+
+
 def test_toxicity_finds_disguised_words(spark):
     rng = random.Random(3)
     plain = "the house stands near a quiet river and many people walk there every morning with their dogs".split()
