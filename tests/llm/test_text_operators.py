@@ -177,6 +177,18 @@ def test_fingerprint_search(docs, radius):
     assert got == {(a, b, far(a, b)) for a in flat for b in flat if far(a, b) <= radius}
 
 
+@pytest.mark.parametrize("radius", range(6))
+def test_fingerprint_search_finds_any_differing_bits(spark, radius):
+    rng = random.Random(radius)
+    lanes = lambda x: np.array([x >> 64 * k & 2**64 - 1 for k in range(4)], dtype=np.uint64).view(np.int64).tolist()
+    base = rng.getrandbits(256)
+    flips = [rng.sample(range(256), radius) for _ in range(60)] + [[100, 180, 20, 240, 130][:radius]]
+    near = {tuple(lanes(base ^ sum(1 << b for b in f))) for f in flips}
+    table = lambda rows: spark.createDataFrame([(list(r),) for r in rows], "fp array<long>")
+    got = fingerprints.similar_fingerprints(table([lanes(base)]), table(near), radius).collect()
+    assert {tuple(r["fp"]) for r in got} == near and {r["distance"] for r in got} == {radius}
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x", "https://www.example.net/en/1?q", "http://example.com/de/", "http://example.com/fr/", "http://b.org/fr/#x",
             "http://anet/", "http://cheap-pills.example.com/a", "ftp://net", "no scheme", "", None, "http://x.net/a", "://É.org/fr/"]

@@ -77,9 +77,11 @@ def similar_fingerprints(queries: DataFrame, prints: DataFrame, radius: int) ->
     def blocks(df: DataFrame, name: str) -> DataFrame:
         parts = []
         for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            lanes = [F.shiftrightunsigned(F.col(name)[lane], max(a - 64 * lane, 0)).bitwiseAND(
-                F.lit((1 << (min(b - 64 * lane, 64) - max(a - 64 * lane, 0))) - 1 if b - a < 64 else -1).cast("long"))
-                for lane in range(a // 64, (b - 1) // 64 + 1)]
+            lanes = []
+            for lane in range(a // 64, (b - 1) // 64 + 1):
+                first, end = max(a - 64 * lane, 0), min(b - 64 * lane, 64)
+                mask = F.lit((1 << (end - first)) - 1 if end - first < 64 else -1).cast("long")
+                lanes.append(F.shiftrightunsigned(F.col(name)[lane], first).bitwiseAND(mask))
             parts.append(F.xxhash64(F.lit(k), *lanes))
         return df.where("fp IS NOT NULL").select(F.col("fp").alias(name)).distinct().select(
             name, F.explode(F.array(*parts)).alias("block"))
