@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -254,6 +255,17 @@ def test_toxicity_finds_disguised_words(spark):
     assert all((r["score"] >= 0.5) == bool(r["want"]) for r in frame.withColumn("score", score("text")).collect())
 
 
+@pytest.mark.parametrize("disguised, plain", [
+    ("a quiet nitwi7", "a quiet nitwit"), ("a quiet nitw1+ there", "a quiet nitwit there"), ("a quiet nitwit!!", "a quiet nitwit"),
+    ("unquestionablyblockheaded1y", "unquestionablyblockheadedly"), ("n1twit" * 20, "nitwit" * 20)])
+def test_disguise_at_the_end_and_in_long_words(spark, disguised, plain):
+    """The disguised words are made up; no other word of their text gives them away."""
+    known = spark.createDataFrame([("a quiet nitwit there unquestionablyblockheadedly nitwitnitwit " * 50,)], "text string")
+    restorer = toxicity.Restorer(toxicity.letter_model(known))
+    hashes = lambda text: [h for w in toxicity._restored_words(pa.array([text]), restorer) for h in w.hashes.tolist()]
+    assert hashes(disguised) == hashes(plain)
+
+
 def test_pieces_equal_the_library(spark, docs):
     import sentencepiece
     model = pieces.default_model()

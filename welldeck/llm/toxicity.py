@@ -28,6 +28,7 @@ FOLDS = 5                   # one of these many parts of the documents is never
 DISGUISE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
             "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SIGNS = "".join(DISGUISE)
+CACHED_LENGTH = 64          # longer words seldom come again
 LETTERS = 28                # word border, a to z, any other letter
 # Log weights of the channel's changes; a letter drawn out over three places or more is cheap to shorten.
 CHANGED, SPACED, DRAWN_OUT, DOUBLED = -1.0, -0.1, -0.3, -8.0
@@ -40,7 +41,8 @@ _S = re.escape(SIGNS)
 # A word with signs among its letters, a letter three times in a row, or single letters set apart.
 _DISGUISED = re.compile(
     rf"(?<![^\W_])(?:[^\W_][ .*_-]){{2,}}[^\W_](?![^\W_])"
-    rf"|(?<!\S)(?=[^\W\d_{_S}]*[{_S}])(?=[{_S}]*[^\W\d_])(?:[^\W\d_]|[{_S}]){{3,24}}(?![^\W_{_S}])"
+    rf"|(?<!\S)(?=[^\W\d_{_S}]*[{_S}])(?=[{_S}]*[^\W\d_])(?=(?:[^\W\d_]|[{_S}]){{3}})"
+    rf"(?:[^\W\d_]++|[{_S}]++)++(?![^\W_{_S}])"
     rf"|(?<![^\W_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 
 
@@ -76,7 +78,8 @@ class Restorer:
     def _decode(self, word: str) -> str:
         """The likeliest original of a disguised word."""
         model = self.model
-        best = {(0, 0, ""): (0.0, "")}   # two letters before, sign read last: weight, text so far
+        spoken = len(word.rstrip("!"))   # what follows may be an exclamation mark or a letter
+        best: dict = {(0, 0, ""): (0.0, None)}   # two letters before, sign read last: weight, (text before, letter)
         for at, sign in enumerate(word):
             drawn_out = any(word[i:i + 3] == 3 * sign for i in range(max(0, at - 2), at + 1))
             code = ord(sign) - 96 if "a" <= sign <= "z" else 27 if sign.isalpha() else 0
@@ -84,20 +87,25 @@ class Restorer:
                 (letter, ord(letter) - 96, CHANGED) for letter in DISGUISE.get(sign, "")]
             step: dict = {}
             for (a, b, last), (weight, text) in best.items():
-                new = [((b, c, sign), weight + model[a][b][c] + w, text + letter) for letter, c, w in ways]
+                new = [((b, c, sign), weight + model[a][b][c] + w, (text, letter)) for letter, c, w in ways]
                 if sign == last:
                     new.append(((a, b, sign), weight + (DRAWN_OUT if drawn_out else DOUBLED), text))
-                if not ways:  # a separator
+                if not ways or at >= spoken:  # a separator
                     new.append(((a, b, last), weight + SPACED, text))
                 for state, w, t in new:
                     if state not in step or w > step[state][0]:
                         step[state] = (w, t)
             best = step
-        return max((w + model[a][b][0], t) for (a, b, _), (w, t) in best.items())[1]
+        text = max(((w + model[a][b][0], t) for (a, b, _), (w, t) in best.items()), key=lambda x: x[0])[1]
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def restore(self, text: str) -> str:
         """A lower-case text with its disguised words restored."""
-        return _DISGUISED.sub(lambda m: self.decode(m[0]), text)
+        return _DISGUISED.sub(lambda m: (self.decode if len(m[0]) <= CACHED_LENGTH else self._decode)(m[0]), text)
 
 
 def _suspects(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -107,7 +115,7 @@ def _suspects(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     letter = _CODE[data] > 0
     sign = np.isin(data, np.frombuffer(SIGNS.encode(), np.uint8))
     mark = np.zeros(len(data), dtype=bool)
-    mark[:-1] = sign[:-1] & letter[1:]
+    mark[:-1] = (sign[:-1] & letter[1:]) | (letter[:-1] & sign[1:])
     mark[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
     apart = letter[1:-1] & ~letter[:-2] & ~letter[2:]
     mark[1:-3] |= apart[:-2] & apart[2:]
