@@ -1,9 +1,9 @@
-"""Repeated runs of lines, found by winnowing.
+"""Lines, or runs of lines, that stand earlier in the corpus.
 
-Every window of ``min_lines`` consecutive line hashes yields its smallest hash as a
-fingerprint, so each repeated run of that length shares one. Fingerprints that occur once
-are done with; from every other occurrence the match is extended over the windows that hold
-it, backwards and forwards, as long as the same lines stand at an earlier place.
+Every window of ``min_lines`` consecutive lines is hashed. Windows whose smallest line hash
+occurs once cannot repeat and are dropped first; the others are grouped by the hash of the
+whole window, and all but the earliest of a group are repeats. Overlapping windows cover
+longer runs.
 """
 
 from __future__ import annotations

@@ -1,13 +1,12 @@
-"""Repeated passages: a relative Lempel-Ziv parse of every document against all earlier ones.
+"""Repeated passages of every document, found by hashes of all passages of ``min_words`` words.
 
 The reference is every document with a smaller ``doc_id``. It is indexed by blocks of
 ``BLOCK`` words whose places follow from the words themselves: among the blocks that begin
 in a passage of ``min_words``, the one with the smallest hash is indexed. Equal passages
 thus index an equal block, and a passage whose block stands in one document only cannot
-repeat. Around each block that does recur, documents are matched passage by passage, and
-neighbouring matches grow into the longest possible factor. A passage that runs over the
-border of two factors is looked up by itself, so factors from different references never
-join into a repeat that no single document holds.
+repeat. Passages around each block that does recur are grouped by their hash. Those that
+an earlier document holds are repeats, and overlapping ones form one range, whichever
+documents they come from.
 """
 
 from __future__ import annotations
