@@ -203,6 +203,17 @@ def test_url_rules(spark):
         ("", None, "allow"), ("x.net", "net/", "block"), ("É.org", "org/fr/", "allow")]
 
 
+def test_listed_sites_in_any_spelling(spark):
+    site = "casino-win.example.com"
+    blocked = [f"http://{site}{x}" for x in ("", "/", "?x=1", "#a", ":8080", ":8080/a", "./a")] + [f"http://me:pw@www.{site}", "http://b.org/bad//x"]
+    # Rules stay literal: neither a port nor an empty path fits them.
+    allowed = ["http://a.net", "http://a.net:80/", "http://b.org/", f"http://x{site}/"]
+    entries = url_filter.default_entries(spark).union(spark.createDataFrame([("b.org/bad/x", "block", False)]))
+    pages = spark.createDataFrame([(u,) for u in blocked + allowed], "url string")
+    got = {r["url"]: r["verdict"] for r in url_filter.judge_urls(pages, entries).collect()}
+    assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 def test_html_main_text(spark):
     page = ("<html><head><title>T</title><script>a='</p>'</script></head><body><nav>menu</nav><div class='ad box'>buy</div>"
             "<article><h1>Head &amp; tail</h1><p>One <b>tw</b>o\n three<br>four<p>five<form>mail</form><div class=comments>me</div>"

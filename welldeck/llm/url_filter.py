@@ -32,6 +32,13 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
+def canonical_parts(host: Column, path: Column) -> tuple[Column, Column]:
+    """Host without user, port and outer dots; path without repeated slashes, an empty one as ``/``."""
+    host = F.regexp_replace(F.regexp_replace(host, "^.*@", ""), ":[0-9]*$", "")
+    path = F.regexp_replace(path, "/{2,}", "/")
+    return F.regexp_replace(host, "^[.]+|[.]+$", ""), F.when(path == "", "/").otherwise(path)
+
+
 def bloom_blocks(entries: DataFrame, n_entries: int) -> tuple[DataFrame, int]:
     """The filter as a table: one row of ``WORDS`` 64-bit words for each block in use."""
     n_blocks = max(1, ceil(n_entries * BITS_PER_ENTRY / (64 * WORDS)))
@@ -63,24 +70,35 @@ def judge_urls(pages: DataFrame, entries: DataFrame, url: str = "url") -> DataFr
 
     ``entries`` has key (domain and start of the path, as ``example.net/en/``), verdict and
     is_rule. The longest rule that fits decides; without one, a URL is blocked if it is
-    listed, else allowed. Entries of equal length rank by text. A URL that is NULL or has no
+    listed, else allowed. Rules are held against host and path as they are written, listed
+    sites against their canonical form. Entries of equal length rank by text. A URL that is NULL or has no
     ``://`` has an empty host and path and fits nothing.
     """
     entries = entries.select("key", "verdict", "is_rule").distinct()
-    stats = entries.agg(F.count("*").alias("n"), F.collect_set(
-        F.char_length("key") - F.char_length(F.substring_index("key", "/", 1))).alias("lengths")).first()
+    length = F.char_length("key") - F.char_length(F.substring_index("key", "/", 1))
+    stats = entries.agg(F.count("*").alias("n"), F.collect_set(F.when(F.col("is_rule"), length)).alias("rules"),
+                        F.collect_set(F.when(~F.col("is_rule"), length)).alias("sites")).first()
     blocks, n_blocks = bloom_blocks(entries, stats["n"])
     host, path = url_parts(F.col(url))
     old = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     parsed = pages.select(F.struct(*old).alias("_row"), host.alias("host"), path.alias("path"))
+    site, page = canonical_parts(F.col("host"), F.col("path"))
+
+    def keys(host: str, path: str, lengths: list[int], is_rule: bool) -> Column:
+        return F.transform(possible_keys(host, path, sorted(lengths) or [0]),
+                           lambda key: F.struct(key.alias("key"), F.lit(is_rule).alias("is_rule")))
+
+    either = F.concat(keys("host", "path", stats["rules"], True), keys("site", "page", stats["sites"], False))
     asked = (parsed.select("host", "path").where("host <> ''").distinct()
-             .select("host", "path", F.explode(possible_keys("host", "path", sorted(stats["lengths"]) or [0])).alias("key")))
+             .select("host", "path", site.alias("site"), page.alias("page"))
+             .select("host", "path", F.explode(either).alias("k")).select("host", "path", "k.key", "k.is_rule"))
     h = F.xxhash64("key")
     maybe = asked.withColumn("block", _block(h, n_blocks)).join(
         broadcast_if_small(blocks, F.lit(8 * WORDS + 24)), "block")
     for w in range(WORDS):
         maybe = maybe.where(F.col(f"w{w}").bitwiseAND(_bit(h, w)) != 0)
-    hits = maybe.select("host", "path", "key").join(broadcast_if_small(entries, 48 + F.char_length("key")), "key")
+    hits = maybe.select("host", "path", "key", "is_rule").join(
+        broadcast_if_small(entries, 48 + F.char_length("key")), ["key", "is_rule"])
     best = hits.groupBy("host", "path").agg(
         F.max(F.when(F.col("is_rule"), F.struct(F.char_length("key").alias("n"), "key", "verdict"))).alias("rule"),
         F.bool_or(~F.col("is_rule") & (F.col("verdict") == "block")).alias("listed"))
@@ -95,7 +113,7 @@ def default_entries(spark) -> DataFrame:
     return spark.createDataFrame([(k, v, True) for k, v in RULES] + listed, "key string, verdict string, is_rule boolean")
 
 
-def judged_pages(spark, source_dir: str) -> DataFrame:
-    """Host, path, deciding rule and verdict of every page's URL."""
+def judged_pages(spark, source_dir: str, entries: DataFrame | None = None) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL, by the caller's table of entries or the default ones."""
     pages = spark.read.parquet(f"{source_dir}/pages.parquet").select("page_id", "url")
-    return judge_urls(pages, default_entries(spark)).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, default_entries(spark) if entries is None else entries).select("page_id", "host", "path", "rule", "verdict")
