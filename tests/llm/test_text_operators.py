@@ -60,22 +60,36 @@ def test_repeated_passages(docs):
     assert got == want and any(v[1] for v in want.values())
 
 
-@pytest.mark.parametrize("least", [1, 2])
+@pytest.mark.parametrize("least", [1, 3, 8])
 def test_repeated_lines(docs, least):
     seen, want = {}, {}
     for i, text, *_ in sorted(ROWS):
         raw = (text or "").split("\n")
         full = [(k, t) for k, x in enumerate(raw) if (t := x.strip(" \t\v\f\r"))]
         gone = set()
-        for k in range(len(full) - least + 1):
-            if seen.setdefault(tuple(t for _, t in full[k:k + least]), (i, k)) < (i, k):
-                gone.update(range(full[k][0], full[k + least - 1][0] + 1))
+        for k in range(len(full)):
+            end = next((e for e in range(k, len(full)) if sum(len(words_of(t)) for _, t in full[k:e + 1]) >= least), None)
+            if end is not None and seen.setdefault(tuple(t for _, t in full[k:end + 1]), (i, k)) < (i, k):
+                gone.update(range(full[k][0], full[end][0] + 1))
         want[i] = None if text is None else "\n".join(x for k, x in enumerate(raw) if k not in gone)
     got = lines.remove_repeated_lines(docs, least)
     assert got.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in got.collect()} == want
 
 
+def test_short_lines_stay_unless_their_run_is_long(spark):
+    rows = [(1, "And.\nfour words stand here\nand four more here\nend"), (2, "And.\nother"),
+            (3, "x\nfour words stand here\n\n and four more here\f\nAnd."), (4, "four words stand here\nx")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: rows[0][1], 2: rows[1][1], 3: "x\n\nAnd.", 4: rows[3][1]}
+
+
+def test_letters_at_the_ends_of_lines_count(spark):
+    rows = [(1, "un o"), (2, "fun of"), (3, "\fun o\f")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_words=1)
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: "un o", 2: "fun of", 3: ""}
+
+
 def test_one_repeated_line_is_enough(spark):
     long = "a long passage that is written as one line " * 8
     rows = [(1, f"first\n{long}\nnext"), (2, f"other\n{long}\nmore"), (3, long), (4, "alone")]
@@ -277,6 +291,14 @@ def test_disguise_at_the_end_and_in_long_words(spark, disguised, plain):
     assert hashes(disguised) == hashes(plain)
 
 
+def test_pieces_do_not_depend_on_what_is_remembered(monkeypatch):
+    texts = [r[1] or "" for r in ROWS]
+    plain = pieces.PieceTransducer(pieces.default_model())
+    monkeypatch.setattr(pieces, "CACHED_BYTES", 2_000)
+    short = pieces.PieceTransducer(pieces.default_model())
+    assert all(plain.encode(t).tolist() == short.encode(t).tolist() for _ in range(3) for t in texts)
+
+
 def test_pieces_equal_the_library(spark, docs):
     import sentencepiece
     model = pieces.default_model()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from welldeck.llm.components import connected_components
 from welldeck.llm.hamming import links_within
 from welldeck.llm.tables import broadcast_if_small, packed
+from welldeck.llm.words import release_memory
 from welldeck.session import shared_dir, ship_package
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
@@ -46,6 +47,7 @@ def _fingerprint(shingle_words: int):
             prints = [simhash(t.as_py(), shingle_words) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.array(prints, dtype=np.uint64).view(np.int64))], ["doc_id", "fp"])
+            release_memory()
     return run
 
 

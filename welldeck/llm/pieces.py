@@ -18,6 +18,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from welldeck.llm.tables import packed
+from welldeck.llm.words import release_memory
 from welldeck.session import ship_package
 
 SPACE = "▁"
-CACHED_WORDS = 250_000
+PART = SPACE                # opens the key of a part of a word, as no word has it
+CACHED_BYTES = 48 << 20     # words remembered by a worker process
+ENTRY_BYTES = 240           # of a remembered word besides its pieces
+CACHED_STEPS = 250_000
 MODEL_FILE = "piece_bpe_32k.model"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -43,18 +48,23 @@ def read_model(path: str) -> bytes:
 
 
 class _Recent(dict):
-    """Results of ``make`` for short keys; when it is full, those still in use come back from the older half."""
+    """Results of ``make`` for short keys that come again, in ``CACHED_BYTES`` at most; the older half goes when it is full."""
 
     def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
-        self.make, self.older = make, {}
+        self.make, self.held, self.met = make, 0, bytearray(1 << 20)
 
     def __missing__(self, key: str) -> bytes:
-        value = self.older.get(key) or self.make(key)
-        if len(key) <= 32:
-            if len(self) >= CACHED_WORDS:
-                self.older = dict(self)
-                self.clear()
+        value = self.make(key)
+        place = hash(key) & (1 << 20) - 1
+        if not self.met[place]:  # most words never come again
+            self.met[place] = 1
+        elif len(key) <= 32:
+            self.held += ENTRY_BYTES + len(value)
+            if self.held > CACHED_BYTES:
+                for old in list(islice(self, len(self) // 2)):
+                    self.held -= ENTRY_BYTES + len(self.pop(old))
+                self.met = bytearray(1 << 20)
             self[key] = value
         return value
 
@@ -91,9 +101,7 @@ class PieceTransducer:
         self._steps: dict[tuple[str, str], bool] = {}
         # Nor does a part of it, unless a piece joins letters with other signs or unknown characters fuse.
         cuts = _PART if self.bytes and all(_PART.fullmatch(p) for p in self.ids) else _WORD
-        self._parts = _Recent(self._packed)
-        self._words = _Recent(lambda word: b"".join([self._parts[p] for p in cuts.findall(SPACE + word)]))
-        self._cuts = cuts
+        self._cuts, self._words = cuts, _Recent(self._pieces_of)
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
@@ -192,7 +200,7 @@ class PieceTransducer:
                 piece = arcs.pop()
                 legal = steps.get((last, piece))
                 if legal is None:
-                    if len(steps) > CACHED_WORDS:
+                    if len(steps) > CACHED_STEPS:
                         steps.clear()
                     legal = steps[last, piece] = self._legal(last, piece)
                 if legal:
@@ -229,6 +237,16 @@ class PieceTransducer:
                 ids.append(self.unknown)
         return array("i", ids).tobytes()
 
+    def _pieces_of(self, key: str) -> bytes:
+        """Piece ids of a word that follows a space, or of any part of a text marked as such."""
+        if key[:1] == PART:
+            return self._packed(key[1:])
+        parts = self._cuts.findall(SPACE + key)
+        return self._packed(parts[0]) if len(parts) == 1 else self._joined(parts)
+
+    def _joined(self, parts: list[str]) -> bytes:
+        return b"".join([self._words[PART + p] for p in parts])
+
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
         if self.by_word and self.prefix and not self.squeeze and text and SPACE not in text:
@@ -237,7 +255,7 @@ class PieceTransducer:
                 return np.frombuffer(b"".join(map(self._words.__getitem__, words)), dtype=np.int32)
         text = self.normalise(text)
         parts = self._cuts.findall(text) if self.by_word else [text] if text else []
-        return np.frombuffer(b"".join(map(self._parts.__getitem__, parts)), dtype=np.int32)
+        return np.frombuffer(self._joined(parts), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; exact for texts without U+2581, unless the model squeezes spaces."""
@@ -270,6 +288,7 @@ def _encode(model: bytes):
                 lists = pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(same)],
                                                  ["doc_id", "ids", "restored"])
+                release_memory()
     return run
 
 

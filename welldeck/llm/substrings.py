@@ -115,7 +115,7 @@ def repeated_factors(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                  .where("lo < hi").select("block", "n"))
     wanted = (join_counted(block, recurring, "block").groupBy("doc_id", "content")
               .agg(F.collect_set("block").alias("blocks"))).checkpoint()
-    candidates = texts.join(broadcast_if_small(wanted, 32 + 8 * F.size("blocks")), ["doc_id", "content"])
+    candidates = texts.join(broadcast_if_small(wanted, 64 + 8 * F.size("blocks")), ["doc_id", "content"])
     runs = candidates.mapInArrow(
         _match_passages(min_words),
         "doc_id long, content long, start int, passages array<long>").checkpoint()
@@ -164,7 +164,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     factors = repeated_factors(docs, min_words).checkpoint()
     parts = docs.select("doc_id", F.xxhash64("text").alias("content"), "text")
-    small = broadcast_if_small(factors, 32 + 8 * F.size("factors"))
+    small = broadcast_if_small(factors, 64 + 32 * F.size("factors"))
     return (parts.join(small, ["doc_id", "content"], "left").select("doc_id", "text", "factors")
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string"))
 

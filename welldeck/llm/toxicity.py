@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from welldeck.llm.words import BYTE_BASE, U64, Words, batch_words, row_chunks, span_hashes, text_buffer
+from welldeck.llm.words import BYTE_BASE, U64, Words, batch_words, release_memory, row_chunks, span_hashes, text_buffer
 from welldeck.session import shared_dir, ship_package
 
 SAMPLE_DOCUMENTS = 10_000   # labelled documents a classifier is fitted on, at most (chosen by hash)
@@ -268,6 +268,7 @@ def toxicity_score(model: ToxicityModel):
         restorer = Restorer(model.letters)
         for text in texts:
             yield pa.array(model.score(text, restorer))
+            release_memory()
     return score
 
 

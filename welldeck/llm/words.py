@@ -24,6 +24,11 @@ _PUNCTUATION[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
+def release_memory() -> None:
+    """Give freed Arrow buffers back to the system: a worker stays alive beside those of the next stage."""
+    pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (the SplitMix64 finaliser)."""
     x = (x ^ (x >> U64(30))) * U64(0xBF58476D1CE4E5B9)
