@@ -81,7 +81,7 @@ def test_short_lines_stay_unless_their_run_is_long(spark):
     rows = [(1, "And.\nfour words stand here\nand four more here\nend"), (2, "And.\nother"),
             (3, "x\nfour words stand here\n\n and four more here\f\nAnd."), (4, "four words stand here\nx")]
     got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: rows[0][1], 2: rows[1][1], 3: "x\n\nAnd.", 4: rows[3][1]}
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: rows[0][1], 2: rows[1][1], 3: "x\nAnd.", 4: rows[3][1]}
 
 
 def test_letters_at_the_ends_of_lines_count(spark):

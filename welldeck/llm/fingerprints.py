@@ -10,8 +10,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from welldeck.llm.tables import prepare_workers
 from welldeck.llm.words import U64, batch_words, mix
-from welldeck.session import shared_dir, ship_package
+from welldeck.session import shared_dir
 
 LANES = 4                       # 64-bit parts of a fingerprint
 BITS = 64 * LANES
@@ -60,7 +61,7 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """doc_id and fp (``LANES`` longs) of every row; a NULL text counts as empty, with all bits clear."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_fingerprint, "doc_id long, fp array<long>")
 
 
@@ -138,7 +139,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    ship_package(spark)
+    prepare_workers(spark)
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     keyed = docs.select(F.col("doc_id").cast("long"), "text", place.alias("place"),
                         place.cast("double").alias("at"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from welldeck.llm.components import connected_components
 from welldeck.llm.hamming import links_within
-from welldeck.llm.tables import broadcast_if_small, packed
+from welldeck.llm.tables import broadcast_if_small, packed, prepare_workers
 from welldeck.llm.words import release_memory
-from welldeck.session import shared_dir, ship_package
+from welldeck.session import shared_dir
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
 
@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    ship_package(spark)
+    prepare_workers(spark)
     prints = (docs.select(F.col("doc_id").cast("long"), "text")
               .mapInArrow(_fingerprint(shingle_words), "doc_id long, fp long").checkpoint())
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()

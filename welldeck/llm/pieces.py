@@ -25,9 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from welldeck.llm.tables import packed
+from welldeck.llm.tables import packed, prepare_workers
 from welldeck.llm.words import release_memory
-from welldeck.session import ship_package
 
 SPACE = "▁"
 PART = SPACE                # opens the key of a part of a word, as no word has it
@@ -297,14 +296,14 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
     A NULL text has no pieces. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _encode(model), "doc_id long, ids array<int>, restored boolean")
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with a column text, decoded from ``ids`` (NULL for NULL), in place of any so named."""
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     @F.pandas_udf("string")
     def text(ids):

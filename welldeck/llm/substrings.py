@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from welldeck.llm.tables import broadcast_if_small, join_counted
+from welldeck.llm.tables import broadcast_if_small, join_counted, prepare_workers
 from welldeck.llm.words import U64, WORD_BASE, Words, batch_words, span_hashes
-from welldeck.session import shared_dir, ship_package
+from welldeck.session import shared_dir
 
 MIN_WORDS = 50
 
@@ -105,7 +105,7 @@ def repeated_factors(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
     indexed = texts.mapInArrow(_index_blocks(min_words),

@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welldeck.session import ship_package
+
 BROADCAST_BYTES = 64 << 20
+BATCH_ROWS = ("spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000")  # setting, its default, for whole texts
 FREQUENT_KEYS = 10_000
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package known to Python workers, and have whole texts sent to them in small batches.
+
+    A batch size that the session sets itself stays.
+    """
+    ship_package(spark)
+    name, default, small = BATCH_ROWS
+    if spark.conf.get(name) == default:
+        spark.conf.set(name, small)
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: Column, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``df`` marked for broadcast when its measured size is below the limit, else as it is.
 

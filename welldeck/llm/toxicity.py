@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from welldeck.llm.tables import prepare_workers
 from welldeck.llm.words import BYTE_BASE, U64, Words, batch_words, release_memory, row_chunks, span_hashes, text_buffer
-from welldeck.session import shared_dir, ship_package
+from welldeck.session import shared_dir
 
 SAMPLE_DOCUMENTS = 10_000   # labelled documents a classifier is fitted on, at most (chosen by hash)
 PREFIX_BYTES = 5            # beginnings of words count as terms too, for inflected forms
@@ -59,7 +60,7 @@ def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def letter_model(docs: DataFrame) -> np.ndarray:
     """Log probability of a letter after two others, [before, last, next], counted over all documents."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select("text").mapInArrow(_letter_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = np.full(LETTERS ** 3, 0.1)
     for r in rows.collect():  # at most LETTERS ** 3 rows

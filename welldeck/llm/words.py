@@ -7,6 +7,7 @@ words costs a few vector passes over the bytes and no Python work per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +26,11 @@ _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def release_memory() -> None:
-    """Give freed Arrow buffers back to the system: a worker stays alive beside those of the next stage."""
+    """Give freed memory back to the system: a worker process stays alive beside the next stage's work."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
