@@ -9,52 +9,30 @@ one kind of missing value.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from welldeck.sources.file_schemas import SHOWN, file_problems, schema_problems
 from welldeck.sources.schemas import RAW_SCHEMAS
 
-# Widenings accepted between a file's type and the declared type.
-_COMPATIBLE = {
-    (T.IntegerType, T.LongType), (T.ShortType, T.LongType), (T.ShortType, T.IntegerType),
-    (T.FloatType, T.DoubleType), (T.IntegerType, T.DoubleType), (T.LongType, T.DoubleType),
-    (T.TimestampType, T.TimestampNTZType), (T.CharType, T.StringType),
-    (T.VarcharType, T.StringType),
-}
-
-
 class SchemaMismatch(ValueError):
     """A file's columns do not match the declared schema of its table."""
 
 
 def check_schema(found: T.StructType, table: str) -> None:
-    declared = RAW_SCHEMAS[table]
-    found_types = {f.name: f.dataType for f in found.fields}
-    missing = [c for c in declared.fieldNames() if c not in found_types]
-    extra = [c for c in found_types if c not in declared.fieldNames()]
-    wrong = []
-    for field in declared.fields:
-        dtype = found_types.get(field.name)
-        if dtype is None or dtype == field.dataType:
-            continue
-        if (type(dtype), type(field.dataType)) not in _COMPATIBLE:
-            wrong.append(f"{field.name}: {dtype.simpleString()} != {field.dataType.simpleString()}")
-    if missing or extra or wrong:
-        raise SchemaMismatch(
-            f"{table}: columns do not match the declared schema "
-            f"(missing={missing}, unexpected={extra}, wrong types={wrong})")
-
-
-def check_files(df: DataFrame, table: str) -> None:
-    """Check each file of a Parquet dataset, since the dataset's own schema is that of one file only."""
-    files = df.inputFiles()
-    if len(files) > 1:
-        with ThreadPoolExecutor(16) as pool:
-            for schema in pool.map(lambda f: df.sparkSession.read.parquet(f).schema, files):
-                check_schema(schema, table)
+    problems = schema_problems({f.name: f.dataType for f in found.fields}, table)
+    if problems:
+        raise SchemaMismatch(f"{table}: columns do not match the declared schema ({', '.join(problems)})")
+
+
+def check_files(df: DataFrame, path: str, table: str) -> None:
+    """Check every file of a Parquet dataset that has not been checked before."""
+    if len(df.inputFiles()) > 1:
+        bad = file_problems(df.sparkSession, path, table).where("problems <> ''").orderBy("path").limit(SHOWN).collect()
+        if bad:
+            raise SchemaMismatch(f"{table}: columns do not match the declared schema in "
+                                 + "; ".join(f"{r['path']} ({r['problems']})" for r in bad))
 
 
 def to_declared(df: DataFrame, table: str, nan_to_null: bool = True) -> DataFrame:
@@ -83,7 +61,8 @@ def raw_path(source_dir: str, table: str) -> str:
 def read_raw_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one table's Parquet dataset at ``path`` under its declared schema."""
     df = spark.read.parquet(path)
-    check_files(df, table)
+    check_schema(df.schema, table)
+    check_files(df, path, table)
     return load_typed(df, table)
 
 
@@ -94,9 +73,10 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Raw ``table`` checked against and cast to its declared schema, values as stored (NaN kept)."""
-    df = spark.read.parquet(raw_path(source_dir, table))
+    path = raw_path(source_dir, table)
+    df = spark.read.parquet(path)
     check_schema(df.schema, table)
-    check_files(df, table)
+    check_files(df, path, table)
     return to_declared(df, table, nan_to_null=False)
 
 
