@@ -116,10 +116,11 @@ def known_wells(wells: DataFrame) -> DataFrame:
     return sized_broadcast(wells.select(F.col("well_id").alias("_known")).distinct())
 
 
-def rule_violations(df: DataFrame, table: str, wells: DataFrame | None) -> DataFrame:
+def rule_violations(df: DataFrame, table: str, wells: DataFrame | None, unique_keys: bool = True) -> DataFrame:
     """``df`` with a ``reasons`` array: every source-schema rule the row breaks (empty if none).
 
     ``wells`` is the register, or the output of ``known_wells`` to share one checked broadcast.
+    Without ``unique_keys``, repeated keys are no reason.
     """
     key = key_column(table)
     checks: list[Column] = []
@@ -134,7 +135,7 @@ def rule_violations(df: DataFrame, table: str, wells: DataFrame | None) -> DataF
         staged = staged.join(known, staged["well_id"] == known["_known"], "left")
         checks.append(F.when(F.col("well_id").isNotNull() & F.col("_known").isNull(),
                              F.lit("unknown_well")))
-    for i, keys in enumerate(UNIQUE_KEYS.get(table, [])):
+    for i, keys in enumerate(UNIQUE_KEYS.get(table, []) if unique_keys else []):
         # The smallest id per complete key, from a partially aggregated grouping,
         # so a key held by many rows is reduced before its shuffle.
         full = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
