@@ -152,15 +152,32 @@ def test_streamed_alerts_equal_batch_scoring(spark, tmp_path):
     assert len(again) == len(alerts)
 
 
+def test_pump_forests_are_saved_and_loaded_as_a_pair(spark, tmp_path, monkeypatch):
+    source, store = data_dir("sf0.001"), str(tmp_path)
+    first = pumps.score_new_pump_readings(spark, source, store).toPandas().sort_values("id", ignore_index=True)
+    models = pumps.PumpModels(spark, source, store, seed=7)
+
+    def stops(*args):
+        raise RuntimeError("no executor left")
+
+    with monkeypatch.context() as m:  # the run stops after it has saved one of its forests
+        m.setattr(pumps.regression, "save", stops)
+        with pytest.raises(RuntimeError):
+            models.predictions()
+    again = pumps.score_new_pump_readings(spark, source, store).toPandas().sort_values("id", ignore_index=True)
+    assert again.equals(first)
+
+
 def test_marts_are_readable_by_name_after_one_refresh(spark, tmp_path):
     source, store = data_dir("sf0.001"), str(tmp_path)
     got = refresh.publish_mart_tables(spark, source, store).collect()
     assert_same_rows(got, duck(source, refresh.PUBLISH_MART_TABLES_SQL))
-    shown = {r["mart_name"]: spark.table(f"marts.{r['mart_name']}").inputFiles() for r in got}
+    shown = spark.table("marts.mart_failure_predictions").checkpoint()
     # Publishing one mart anew changes nothing for those who read by name.
     pumps.mart_failure_predictions(spark, source, store)
     assert_same_rows(refresh.publish_mart_tables(spark, source, store).collect(), got)
-    assert shown == {name: spark.table(f"marts.{name}").inputFiles() for name in shown}
+    now = spark.table("marts.mart_failure_predictions")
+    assert now.columns == shown.columns == pumps.PREDICTION_MART_COLUMNS and now.exceptAll(shown).count() == 0
 
 
 def test_a_refresh_that_fails_in_training_can_be_run_again(spark, tmp_path, monkeypatch):

@@ -14,7 +14,7 @@ from welldeck.plans import production, streams
 from welldeck.sources import files, lake
 from welldeck.sources.raw import SchemaMismatch, read_raw, read_raw_path
 from welldeck.sources.concurrency import run_together
-from welldeck.sources.store import RunStore
+from welldeck.sources.store import RunStore, create_views
 from welldeck.streaming import telemetry as st
 
 
@@ -104,6 +104,24 @@ def test_uncommitted_runs_are_never_read(spark, tmp_path):
     assert store.read("a").count() == 5 and store.read("b").count() == 6
 
 
+def test_one_commit_switches_all_names(spark, tmp_path):
+    marts, runs = RunStore(spark, f"{tmp_path}/marts"), RunStore(spark, f"{tmp_path}/refreshes")
+    schema = f"views_{tmp_path.name[-8:].replace('-', '_')}".lower()
+    both = f"SELECT (SELECT count(*) FROM {schema}.a) AS a, (SELECT count(*) FROM {schema}.b) AS b"
+    runs.commit(marts.publish({"a": spark.range(1), "b": spark.range(2)}).tables)
+    spark.sql(f"CREATE SCHEMA {schema}")
+    spark.range(50).write.saveAsTable(f"{schema}.a")  # a table of someone else's holds the name
+    create_views(runs.snapshot(), f"{runs.root}/commits", schema)
+    assert tuple(spark.sql(both).first()) == (1, 2) and spark.table(f"{schema}.b").columns == ["id"]
+    kept = [t.name for t in spark.catalog.listTables(schema) if t.name.startswith("a_")]
+    assert len(kept) == 1 and spark.table(f"{schema}.{kept[0]}").count() == 50
+    newer = marts.publish({"a": spark.range(3)})
+    newer = marts.publish({"b": spark.range(4)})
+    assert tuple(spark.sql(both).first()) == (1, 2)  # published, but not yet as a complete refresh
+    runs.commit(newer.tables)
+    assert tuple(spark.sql(both).first()) == (3, 4)
+
+
 def test_production_upsert_is_idempotent(spark, tmp_path):
     source = data_dir("sf0.001")
     first = production.production_upsert(spark, source, str(tmp_path)).collect()

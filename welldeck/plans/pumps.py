@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from welldeck.plans.common import store_root
 from welldeck.sources.concurrency import run_together
 from welldeck.sources.raw import RawTables
 from welldeck.sources.schemas import RAW_SCHEMAS
-from welldeck.sources.store import publish_one, read_or_publish
+from welldeck.sources.store import RunStore, Snapshot, publish_one, read_or_publish
 
 SENSOR_COLUMNS = RAW_SCHEMAS["pump_sensors"].fieldNames()
 FAILURE_MART_COLUMNS = SENSOR_COLUMNS + ["vibration_z", "is_anomaly", "failure_ts", "hours_to_failure"]
@@ -167,8 +168,9 @@ class PumpModels:
 
     The isolation forest flags the most isolated 5% of rows; the risk forest is a
     50-tree regression forest on the 48-hour failure label, predicted on the
-    rows it was fit on. Both are saved under ``<store>/models``. ``mart`` is the published
-    failure mart, if there is one of this feed; else it is built here.
+    rows it was fit on. Once both are fit they are saved as a pair, in one commit of the store
+    ``<store>/models/pump_forests``. ``mart`` is the published failure mart, if there is one of
+    this feed; else it is built here.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, store: str | None = None, seed: int = 42,
@@ -177,11 +179,12 @@ class PumpModels:
         self.raw = RawTables(spark, source_dir)
         self.root = store_root(spark, store, source_dir)
         self.iso_path = f"{self.root}/models/isolation_forest"
-        self.risk_path = f"{self.root}/models/failure_risk"
+        self.pair = RunStore(spark, f"{self.root}/models/pump_forests")
         self.seed = seed
         self.mart = mart
         self._training = None
         self._flagged = None
+        self._isolation = None
         self._risk = None
         self._predictions = None
 
@@ -198,7 +201,7 @@ class PumpModels:
                                                   ["id", "failure_ts"], trees=100, max_samples=256,
                                                   contamination=0.05, seed=self.seed)
             model.save(self.spark, self.iso_path)
-            self._flagged = flagged
+            self._isolation, self._flagged = model, flagged
         return self._flagged
 
     def _rows(self) -> DataFrame:
@@ -209,11 +212,10 @@ class PumpModels:
         return self._training
 
     def risk(self):
-        """The 50-tree failure-risk forest, fit on the training rows and saved."""
+        """The 50-tree failure-risk forest, fit on the training rows."""
         if self._risk is None:
             self._risk = regression.fit_forest(self._rows(), PUMP_FEATURES, "failed_within_48h",
                                                RISK_TREES, self.seed, prediction="risk_score")
-            regression.save(self._risk, self.risk_path)
         return self._risk
 
     def predictions(self) -> DataFrame:
@@ -221,15 +223,22 @@ class PumpModels:
         if self._predictions is None:
             self._rows()
             run_together(lambda fit: fit(), [self.isolation, self.risk])
+            self._save_pair()
             self._predictions = regression.predict(self._risk, self._flagged).select(
                 *PREDICTION_MART_COLUMNS)
         return self._predictions
 
+    def _save_pair(self) -> None:
+        folder = f"{self.pair.root}/data/{uuid.uuid4().hex}"
+        self._isolation.save(self.spark, f"{folder}/isolation")
+        regression.save(self._risk, f"{folder}/risk")
+        self.pair.commit({name: {"path": f"{folder}/{name}"} for name in ("isolation", "risk")})
 
-def score_readings(spark: SparkSession, readings: DataFrame, iso_path: str, risk_path: str) -> DataFrame:
-    """Score complete readings with the saved isolation forest (and its cut) and risk forest."""
-    iso = IsolationForestModel.load(spark, iso_path)
-    risk = regression.load(risk_path)
+
+def score_readings(spark: SparkSession, readings: DataFrame, forests: Snapshot) -> DataFrame:
+    """Score complete readings with a saved pair: the isolation forest (and its cut) and the risk forest."""
+    iso = IsolationForestModel.load(spark, forests.path("isolation"))
+    risk = regression.load(forests.path("risk"))
     complete = drop_incomplete(readings, PUMP_FEATURES)
     return regression.predict(risk, iso.transform(complete))
 
@@ -237,15 +246,13 @@ def score_readings(spark: SparkSession, readings: DataFrame, iso_path: str, risk
 def score_new_pump_readings(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Score pump readings with the saved isolation forest and risk forest, without retraining.
 
-    The models are read from ``<store>/models``; a store that has none gets them
+    Both forests come from the same training run. A store that has none gets them
     fitted once (as the failure predictions job does) before scoring.
     """
-    from welldeck.sources import versions
     models = PumpModels(spark, source_dir, store)
-    if not (versions.exists(spark, models.iso_path) and versions.exists(spark, models.risk_path)):
+    if not models.pair.snapshot().tables:
         models.predictions()
-    readings = RawTables(spark, source_dir).pump_sensors
-    scored = score_readings(spark, readings, models.iso_path, models.risk_path)
+    scored = score_readings(spark, RawTables(spark, source_dir).pump_sensors, models.pair.snapshot())
     return scored.select("id", "anomaly_score", "is_anomaly_iso", "risk_score")
 
 

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from welldeck.sources import files
 from welldeck.sources.concurrency import run_together
 
+RUN = "_run"    # partition that holds one publish of a table
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the rows written, counted during the write."""
@@ -52,6 +55,25 @@ class Snapshot:
         return self.tables[name]["rows"]
 
 
+def create_views(snapshot: Snapshot, commits: str, schema: str) -> None:
+    """Make the tables of a snapshot readable by name, as views that follow the newest commit.
+
+    ``commits`` is the folder the snapshot was committed to. Every view looks up there which run
+    of its table is current, so one new commit switches all names in one step, and a query over
+    several of them sees one run. A table that holds one of the names is renamed, not dropped.
+    """
+    spark = snapshot.spark
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for name in snapshot.tables:
+        snapshot.read(name)  # a name stays as it is if its new table cannot be read
+        runs = snapshot.path(name).rsplit("/", 1)[0]
+        current = f"SELECT max_by(split({name}.path, '/{RUN}=')[1], _metadata.file_name) FROM json.`{commits}`"
+        full = f"{schema}.{name}"
+        if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
+            spark.sql(f"ALTER TABLE {full} RENAME TO {full}_{uuid.uuid4().hex[:8]}")
+        spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * EXCEPT ({RUN}) FROM parquet.`{runs}` WHERE {RUN} = ({current})")
+
+
 class RunStore:
     """Tables published together, in numbered commits under ``root``."""
 
@@ -79,11 +101,10 @@ class RunStore:
 
     def publish(self, frames: dict[str, DataFrame], partition_by: list[str] | None = None) -> Snapshot:
         """Write all ``frames`` (concurrently), then commit them together."""
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        names = list(frames)
-        written = run_together(lambda name: write_counted(frames[name], f"{folder}/{name}",
-                                                          partition_by=partition_by), names)
-        return self.commit({name: {"path": f"{folder}/{name}", "rows": rows} for name, rows in zip(names, written)})
+        run = f"{RUN}=r{uuid.uuid4().hex}"  # opens with a letter, so that a run never reads as a number
+        paths = {name: f"{self.root}/data/{name}/{run}" for name in frames}
+        written = run_together(lambda name: write_counted(frames[name], paths[name], partition_by=partition_by), paths)
+        return self.commit({name: {"path": path, "rows": rows} for (name, path), rows in zip(paths.items(), written)})
 
     def read(self, name: str) -> DataFrame:
         """The table ``name`` as last published."""
