@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from welldeck.operators import ordering
 from welldeck.operators.ordering import add_position, average_rank
+from welldeck.operators import stats
 from welldeck.operators.stats import exact_quantiles, kth_values
 from welldeck.operators.timeseries import prior_maximum
 
@@ -98,3 +99,17 @@ def test_exact_quantiles_on_a_column_beyond_the_fetch_bound(spark):
         got = exact_quantiles(df, ["x"], q, how)["x"]
         expect = float(np.median(values)) if how == "midpoint" else float(np.percentile(values, q * 100))
         assert abs(got - expect) < 1e-12
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.97])
+def test_quantiles_beside_a_heavy_tie_fetch_no_more_than_the_bound(spark, monkeypatch, share):
+    """One value fills much of the column, and the median lies on it or at its edge."""
+    n, fetched = 20_001, []
+    walk = stats._walk
+    monkeypatch.setattr(stats, "_walk", lambda pairs, *rest: fetched.append(len(pairs)) or walk(pairs, *rest))
+    df = spark.range(n).select(F.when(F.col("id") < share * n, 0.0).otherwise(F.col("id") * 1.5).alias("x")).checkpoint()
+    x = np.sort(df.toPandas()["x"].to_numpy())
+    ranks = [1, 2, n // 2, n // 2 + 1, int(share * n), int(share * n) + 1, int(share * n) + 2, n]
+    got = kth_values(df, {"x": ranks}, {"x": n}, max_bracket_rows=50, accuracy=100)["x"]
+    assert got == {r: x[r - 1] for r in ranks}
+    assert max(fetched, default=0) <= 50

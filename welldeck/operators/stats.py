@@ -2,9 +2,10 @@
 
 Exact order statistics are found without sorting a column or gathering it in one
 task: approximate quantile sketches (mergeable, fixed size) give pivots that
-bracket the wanted rank, one counting pass confirms the bracket, and the loop
-narrows it until the values inside are few enough to fetch. Only that bounded
-bracket, as (value, count) pairs, reaches the driver.
+bracket the wanted rank, and one counting pass tells whether the rank falls on a pivot or
+between them. Pivots themselves are never searched again, so a value that fills half a
+column is either the answer or out of the way. The loop narrows the bracket until the rows
+inside are few enough to fetch; no more than that bound ever reaches the driver.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ def mean_and_sd(df: DataFrame, col: str) -> tuple[float | None, float | None]:
 
 
 def _bracket_filter(c: Column, lo, hi) -> Column:
+    """Strictly between two values; None is no limit."""
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (c >= F.lit(lo))
+        cond = cond & (c > F.lit(lo))
     if hi is not None:
-        cond = cond & (c <= F.lit(hi))
+        cond = cond & (c < F.lit(hi))
     return cond
 
 
@@ -54,10 +56,11 @@ def kth_values(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int
         given = (initial_pivots or {}).get(col) if len(runs) == 1 else None
         brackets += [{"col": col, "ranks": run, "lo": None, "hi": None, "below": 0, "inside": counts[col],
                       "margin": 2.0 / accuracy, "pivots": given} for run in runs]
-    while still_open := [b for b in brackets if b["inside"] > max_bracket_rows]:
+    found: dict[str, dict[int, float]] = {}
+    while still_open := [b for b in brackets if b["ranks"] and b["inside"] > max_bracket_rows]:
         _propose_pivots(df, still_open, accuracy)
-        _count_brackets(df, still_open, accuracy)
-    return _fetch_brackets(df, brackets)
+        _count_brackets(df, still_open, accuracy, found)
+    return _fetch_brackets(df, [b for b in brackets if b["ranks"]], found)
 
 
 def _inside(b: dict) -> Column:
@@ -77,27 +80,32 @@ def _propose_pivots(df: DataFrame, brackets: list[dict], accuracy: int) -> None:
             b["pivots"] = pivots
 
 
-def _count_brackets(df: DataFrame, brackets: list[dict], accuracy: int) -> None:
-    """Count the rows below and between the pivots, in one pass, and narrow the brackets to them."""
+def _count_brackets(df: DataFrame, brackets: list[dict], accuracy: int, found: dict[str, dict[int, float]]) -> None:
+    """Count the rows below, at and between the pivots in one pass; note ranks found there, narrow to the others."""
     aggs = []
     for i, b in enumerate(brackets):
         c, (lo, hi) = F.col(b["col"]), b["pivots"]
         aggs += [F.count_if(_inside(b) & (c < F.lit(lo))).alias(f"below{i}"),
-                 F.count_if(_inside(b) & (c >= F.lit(lo)) & (c <= F.lit(hi))).alias(f"inside{i}")]
+                 F.count_if(_inside(b) & (c == F.lit(lo))).alias(f"low{i}"),
+                 F.count_if(_inside(b) & (c > F.lit(lo)) & (c < F.lit(hi))).alias(f"between{i}"),
+                 F.count_if(_inside(b) & (c > F.lit(lo)) & (c == F.lit(hi))).alias(f"high{i}")]
     counted = df.agg(*aggs).first()
     for i, b in enumerate(brackets):
         (lo, hi), b["pivots"] = b["pivots"], None
-        below, inside = b["below"] + counted[f"below{i}"], counted[f"inside{i}"]
-        if below < b["ranks"][0] and below + inside >= b["ranks"][-1]:
-            # A bracket that no longer shrinks holds heavy ties, so few distinct values: it is done.
-            b.update(lo=lo, hi=hi, below=below, margin=2.0 / accuracy, inside=inside if inside < b["inside"] else 0)
-        else:
-            b["margin"] *= 4
+        below = b["below"] + counted[f"below{i}"]
+        first = below + counted[f"low{i}"]
+        last = first + counted[f"between{i}"]
+        if b["ranks"][0] <= below or b["ranks"][-1] > last + counted[f"high{i}"]:
+            b["margin"] *= 4  # a rank lies outside the pivots
+            continue
+        on_pivot = {rank: float(lo if rank <= first else hi) for rank in b["ranks"] if rank <= first or rank > last}
+        found.setdefault(b["col"], {}).update(on_pivot)
+        b.update(ranks=[r for r in b["ranks"] if r not in on_pivot], lo=lo, hi=hi, below=first, margin=2.0 / accuracy,
+                 inside=counted[f"between{i}"])
 
 
-def _fetch_brackets(df: DataFrame, brackets: list[dict]) -> dict[str, dict[int, float]]:
-    """The wanted values, from the (value, count) pairs inside all brackets, fetched in one pass."""
-    result: dict[str, dict[int, float]] = {}
+def _fetch_brackets(df: DataFrame, brackets: list[dict], result: dict[str, dict[int, float]]) -> dict[str, dict[int, float]]:
+    """``result`` with the wanted values inside all brackets, from their (value, count) pairs, fetched in one pass."""
     if not brackets:
         return result
     cells = [F.when(F.col(b["col"]).isNotNull() & _inside(b), F.struct(
