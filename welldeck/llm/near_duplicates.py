@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from welldeck.llm.components import connected_components
 from welldeck.llm.hamming import links_within
-from welldeck.llm.tables import broadcast_if_small, packed, prepare_workers
+from welldeck.llm.tables import broadcast_if_small, join_counted, packed, prepare_workers
 from welldeck.llm.words import release_memory
 from welldeck.session import shared_dir
 
@@ -69,8 +69,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     roots = connected_components(links_within(classes.select("fp"), max_bits)).checkpoint()
     grouped = classes.join(roots, F.col("fp") == F.col("node"), "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
-    least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    member = grouped.join(least, "root").select("fp", "component_id")
+    least = grouped.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n"))
+    member = join_counted(grouped, least, "root").select("fp", "component_id")  # one group may hold most fingerprints
     return prints.join(broadcast_if_small(member, F.lit(24)), "fp").select("doc_id", "fp", "component_id")
 
 
