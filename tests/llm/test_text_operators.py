@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -257,11 +258,38 @@ def test_html_repeated_label_keeps_what_stands_below(spark):
     ("<article>A <a class=promo><div>B <b>C</b> D</div>E</a>F<ul><li>G<span class=ad>H<li>I</ul></article>", "A F G I"),
     ("<article><pre>x = 1 <span class='token comment'># one</span></pre></article>", "x = 1 # one"),
     ("<aside><article>A</article></aside><p>B", "B"),
+    ("<section>A <span class=ad><div>B <span>C</span> D</div>E</span>F", "A F"),
 ])
 def test_html_names_of_noise(html, text):
     assert " ".join(b[2] for b in html_text.Page(html).blocks) == text
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ("<p>5 km<img src=x>, then</p><p>on", ["5 km, then", "on"]),
+    ("<p>a<ruby>b<rt>c</rt></ruby>d<label>e</label></p>", ["abcde"]),
+    ("<p>5 km<script>x</script>, then <button><p>buy</p></button>on</p>", ["5 km, then on"]),
+    ("a<svg><g><text>x</text></g></svg>b<div>c</div>d", ["ab", "c", "d"]),
+    ("<button>never closed<article>x</article><p>y", []),
+])
+def test_html_elements_within_a_line_do_not_split_it(html, blocks):
+    assert [b[2] for b in html_text.Page(html).blocks] == blocks
+
+
+def test_html_deep_nesting_takes_bounded_memory():
+    tracemalloc.start()
+    page = html_text.Page("<div>x" * 40_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(page.blocks) == 40_000 and peak < 60 << 20
+
+
+def test_html_repetition_counts_more_the_more_pages_show_it(spark):
+    rows = [(f"h{n}", f"<div>Always here</div><p>Story {i} is new") for n in (1, 2, 4, 8) for i in range(n)]
+    nodes = html_text.node_importance(spark.createDataFrame(rows, "host string, html string")).collect()
+    label = [min(r["importance"] for r in nodes if r["host"] == f"h{n}") for n in (2, 4, 8)]
+    assert label == sorted(label, reverse=True) and label[0] > html_text.MIN_IMPORTANCE > label[1]
+
+
 def test_toxicity_finds_disguised_words(spark):
     rng = random.Random(3)
     plain = "the house stands near a quiet river and many people walk there every morning with their dogs".split()
