@@ -3,6 +3,7 @@
 import random
 import re
 import tracemalloc
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -175,6 +176,37 @@ def test_quality_measures(docs):
         assert r["base_failed"] == (len(w) < 10 or 100 * len(covered) > 20 * len(w)) and not (r["base_failed"] and r["kept"])
 
 
+def test_quality_verdict(spark):
+    draw = random.Random(3)
+    plain = [" ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(12)) for _ in range(6)]
+    texts = ["\n".join(plain), "\n".join(plain).upper(), " # ".join(" ".join(plain).split()), "\n".join([*plain] + ["two words"] * 5),
+             " ".join(f"a{i % 10}" if i % 3 else "b" for i in range(12)), " ".join("x" * (30 + i) for i in range(12)),
+             " ".join(f"{i}{i * 7}" for i in range(100, 130)), "", None]
+
+    def kept(text):
+        w, chars = words_of(text), sum(map(len, words_of(text)))
+        kinds = [unicodedata.category(c) for c in text]
+        full = [x for x in text.split("\n") if words_of(x)]
+        return not (len(re.findall(r"[#*$%&|<>]", text)) > 0.1 * chars or kinds.count("Lu") > 0.4 * chars
+                    or not 2 * len(w) <= chars <= 20 * len(w) or len(full) - len(set(full)) > 0.3 * len(text.split("\n"))
+                    or sum(k[0] == "L" for k in kinds) < 0.6 * chars)
+
+    got = quality.apply_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["kept"] for r in got} == {
+        r["doc_id"]: not r["base_failed"] and kept(texts[r["doc_id"]] or "") for r in got}
+    assert [r["doc_id"] for r in got if r["kept"]] == [0]
+    assert sum(not r["base_failed"] for r in got) >= 5
+
+
+def test_rules_that_reject_much_for_little_work_come_first(spark):
+    docs = spark.createDataFrame([(i, f"some words of text {i} " * 40) for i in range(300)], "doc_id long, text string")
+    slow = " OR ".join(f"char_length(regexp_replace(text, '[^{c}]+', '')) > 100000" for c in "abcdefgh")
+    rules = {"slow and idle": slow, "quick and strict": "n_words > 1"}
+    sample = quality.sample_texts(docs).checkpoint()
+    assert sample.count() == 300
+    assert [quality.order_rules(sample, rules) for _ in range(3)] == [["quick and strict", "slow and idle"]] * 3
+
+
 def test_fingerprints_of_edits(docs):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     ordered = sorted((i, t or "") for i, t, *_ in ROWS)

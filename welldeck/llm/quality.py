@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Mapping
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from welldeck.session import shared_dir
 
-SAMPLE_ROWS = 1_000
+SAMPLE_ROWS, SAMPLE_CHARS = 1_000, 20_000   # texts that the rules are timed on, and the longest of them
+TIMED_RUNS, REPEATS = 3, 10
 REPEAT_WINDOW = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 SPACES = r"[\x20\x09-\x0D]+"
@@ -60,16 +62,37 @@ def measure(docs: DataFrame) -> DataFrame:
         covered.alias("n_repeat_words"))
 
 
+def sample_texts(docs: DataFrame) -> DataFrame:
+    """The measures of the first ``SAMPLE_ROWS`` texts that are not too long; no more partitions are read than they need."""
+    some = docs.where(F.char_length("text") <= SAMPLE_CHARS).select("text").take(SAMPLE_ROWS)
+    texts = F.lit([r["text"] for r in some]).cast("array<string>")
+    return measure(docs.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("doc_id"), F.explode(texts).alias("text")))
+
+
 def order_rules(sample: DataFrame, rules: Mapping[str, str]) -> list[str]:
     """Rule names by texts rejected per second of work on the sample, the best first.
 
-    Only the speed of the cascade depends on the order, never its verdict.
+    A rule is timed over ``REPEATS`` copies of each row, its fastest of ``TIMED_RUNS`` counts, and what
+    the same job takes without a rule is subtracted. Rules whose worth differs by less than about
+    a factor of two keep their given order, so that runs on equal rows agree. Only the speed of
+    the cascade depends on the order, never its verdict.
     """
+    rows = sample.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def timed(rule: str) -> tuple[float, int]:
+        job = rows.agg(F.count_if(F.expr(rule)))
+        spent = []
+        for _ in range(TIMED_RUNS):
+            began = time.perf_counter()
+            rejected = job.first()[0]
+            spent.append(time.perf_counter() - began)
+        return min(spent), rejected // REPEATS
+
+    idle, _ = timed("copy < 0")
     worth = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
-        worth[name] = (rejected + 0.5) / (time.perf_counter() - began)
+        spent, rejected = timed(rule)
+        worth[name] = round(math.log2((rejected + 0.5) / max(spent - idle, idle / 4)))
     return sorted(rules, key=worth.get, reverse=True)
 
 
@@ -88,8 +111,7 @@ def apply_rules(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     base_failed and rejected by none of ``rules``. One row per input row.
     """
     shared_dir(docs.sparkSession)
-    sample = measure(docs.select("doc_id", "text").limit(SAMPLE_ROWS)).checkpoint()
-    order = order_rules(sample, rules)
+    order = order_rules(sample_texts(docs).checkpoint(), rules)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measure(docs).withColumn("base_failed", failed).withColumn(
         "kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(cascade(rules, order)))
