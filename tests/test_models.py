@@ -11,7 +11,7 @@ from table_checks import assert_same_rows, data_dir, duck
 from welldeck.models import regression
 from welldeck.models.delay import fit_delay_model, weather_slots
 from welldeck.models.isolation import IsolationForestModel, fit_isolation_forest
-from welldeck.plans import flow, logistics, pumps, refresh
+from welldeck.plans import flow, logistics, pumps, refresh, wells
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,20 @@ def test_flow_forest_predicts_the_same_after_reload(flow_models):
     assert np.allclose(before.predicted.to_numpy(), after.predicted.to_numpy())
 
 
+def test_forecasts_cover_the_days_without_target(spark, flow_models, monkeypatch):
+    flow_models.forest()
+    monkeypatch.setattr(flow.FlowModels, "forest", lambda self: pytest.fail("the saved forest must be used as it is"))
+    folder = data_dir("sf0.01")
+    rows = flow.flow_forecast_new_days(spark, folder, flow_models.root).toPandas()
+    daily = wells.build_well_daily(flow_models.raw.telemetry).toPandas().dropna(subset=flow.FLOW_FEATURES)
+    targets = flow_models.raw.well_targets.toPandas()
+    have = set(zip(targets.well_id, targets.target_date))
+    expected = [day for day in zip(daily.well_id, daily.feature_date) if day not in have]
+    assert sorted(zip(rows.well_id, rows.feature_date)) == sorted(expected) and expected
+    labels = flow_models.side("train").toPandas().daily_flow_tpd
+    assert rows.predicted_flow.between(labels.min(), labels.max()).all()
+
+
 def test_linear_model_matches_numpy_least_squares(flow_models):
     train = flow_models.side("train").toPandas()
     x = np.column_stack([np.ones(len(train))] + [train[c].astype(float) for c in flow.FLOW_FEATURES])
