@@ -279,6 +279,15 @@ def test_html_repeated_label_keeps_what_stands_below(spark):
     assert {r["page_id"]: r["text"] for r in html_text.extract_text(frame).collect()} == {i: f"Story {i} is new" for i in range(6)}
 
 
+def test_html_importance_chooses_on_pages_with_an_article(spark):
+    """Beside an article only what varies stays; the article stays even if the site repeats it."""
+    pages = [f"<div class='lead'>Lead {i}</div><div class='x'>On every page</div><article><h1>Copied</h1><p>Same story</article>"
+             for i in range(8)]
+    frame = spark.createDataFrame([(i, f"http://site.d/{i}", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.extract_text(frame).collect()} == {
+        i: f"Lead {i} Copied Same story" for i in range(8)}
+
+
 @pytest.mark.parametrize("html, text", [
     ("<body class='no-sidebar'><article>Text", "Text"),
     ("<div class='content with-sidebar'><article>Text</article></div>", "Text"),

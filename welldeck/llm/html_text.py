@@ -3,10 +3,12 @@
 The pages of a host are merged into one tree whose nodes are the paths of block elements.
 A node matters as far as it varies between the pages: in what it says (content) and in how it
 is built (presentation), both measured as entropy. The fewer pages show a node, the less its
-repetition counts. A node of low importance loses the text directly in it; the nodes below are
-judged by themselves, so what varies stays. Elements that announce themselves as menus, adverts,
-forms and so on have no importance from the start, and what a page marks as its article or main
-part always stays.
+repetition counts. What a page marks as its article or main part is the other half of the
+importance: text inside stays even where many pages repeat it, as copies of an article do, and
+text beside it stays only if it clearly varies, as a headline above the article does. A node of
+low importance loses the text directly in it; the nodes below are judged by themselves, so what
+varies stays. Elements that announce themselves as menus, adverts, forms and so on have no
+importance from the start.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from welldeck.session import shared_dir
 
 MIN_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
+MARK_WEIGHT = 0.5       # of standing inside or beside a marked article, where a page marks one
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -155,21 +158,25 @@ class Page(HTMLParser):
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each page shows at each node: (host, path, page, is content, feature)."""
+    """What each page shows at each node: (host, path, page, is content, feature, mark).
+
+    The mark is 1 inside the page's article or main part, -1 beside it, and 0 if the page has none.
+    """
     for batch in batches:
         out: list[tuple] = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
             page = Page(html.as_py() or "")
             whole = _hash("\n".join(b[2] for b in page.blocks))
-            paths = {path for path, main, _ in page.blocks if not main}
-            around = {path: page.parents.get(path, 0) for path in paths}
+            marks = {path: 1 if main else -1 for path, main, _ in page.blocks}
+            marked = 1 in marks.values()
+            around = {path: page.parents.get(path, 0) for path in marks}
             built = {parent: _hash(" ".join(page.styles.get(parent, ()))) for parent in set(around.values())}
-            out += {(host, path, whole, True, _hash(text)) for path, main, text in page.blocks if not main}
-            out += [(host, path, whole, False, built[around[path]]) for path in paths]
-        columns = list(zip(*out)) or [()] * 5
-        types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+            out += {(host, path, whole, True, _hash(text), 0) for path, _, text in page.blocks}
+            out += [(host, path, whole, False, built[around[path]], mark if marked else 0) for path, mark in marks.items()]
+        columns = list(zip(*out)) or [()] * 6
+        types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int32()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         ["host", "path", "page", "content", "feature"])
+                                         ["host", "path", "page", "content", "feature", "mark"])
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
@@ -178,23 +185,29 @@ def node_importance(pages: DataFrame) -> DataFrame:
     ``pages`` has host and html. Pages with the same text count once. A feature on all n pages
     of a node has entropy 1 (logarithms to base n), a feature of one page 0; content importance
     is what the mean over a node's features leaves. Presentation importance is the entropy of
-    the different ways in which pages build the element around the node. What is missing to 1
-    counts n / (n + 1) of its size, as few pages repeat something by chance.
+    the different ways in which pages build the element around the node. As few pages repeat
+    something by chance, one page more is counted, on which the node varies, or does not if it
+    stands beside a marked article. On pages with such a mark, standing inside it is the other
+    ``MARK_WEIGHT`` of the importance.
     """
     prepare_workers(pages.sparkSession)
     seen = (pages.select("host", "html").mapInArrow(
-        _nodes, "host string, path long, page long, content boolean, feature long").distinct())
-    spread = seen.groupBy("host", "path", "content", "feature").agg(F.count("*").alias("n")).checkpoint()
+        _nodes, "host string, path long, page long, content boolean, feature long, mark int").distinct())
+    spread = seen.groupBy("host", "path", "content", "feature").agg(
+        F.count("*").alias("n"), F.count_if(F.col("mark") > 0).alias("inside"), F.count_if(F.col("mark") < 0).alias("beside")).checkpoint()
     node = spread.groupBy("host", "path").agg(
         F.sum(F.when(~F.col("content"), F.col("n"))).alias("n_pages"),
         F.avg(F.when(F.col("content"), F.ln("n"))).alias("repeated"),
-        F.sum(F.when(~F.col("content"), F.col("n") * F.ln("n"))).alias("styles"))
+        F.sum(F.when(~F.col("content"), F.col("n") * F.ln("n"))).alias("styles"),
+        F.sum("inside").alias("inside"), F.sum("beside").alias("beside"))
     base = F.ln(F.greatest("n_pages", F.lit(2)))
     content = 1 - F.least(F.col("repeated") / base, F.lit(1.0))
     presentation = (F.ln("n_pages") - F.col("styles") / F.col("n_pages")) / base
-    missing = 1 - CONTENT_WEIGHT * content - (1 - CONTENT_WEIGHT) * presentation
+    inside, beside = F.col("inside") / F.col("n_pages"), F.col("beside") / F.col("n_pages")
+    measured = CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * presentation
+    variation = (1 - beside + F.col("n_pages") * measured) / (F.col("n_pages") + 1)
     return node.select("host", "path", "n_pages",
-                       (1 - missing * F.col("n_pages") / (F.col("n_pages") + 1)).alias("importance"))
+                       ((1 - MARK_WEIGHT * (inside + beside)) * variation + MARK_WEIGHT * inside).alias("importance"))
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,9 +215,7 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, cut in zip(batch.column("html"), batch.column("cut").to_pylist()):
             blocks = Page(html.as_py() or "").blocks
-            if any(main for _, main, _ in blocks):
-                blocks = [b for b in blocks if b[1]]
-            elif cut:
+            if cut:
                 low = set(cut)
                 blocks = [b for b in blocks if b[0] not in low]
             texts.append(" ".join(text for _, _, text in blocks))
