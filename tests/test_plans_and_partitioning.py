@@ -71,3 +71,18 @@ def test_no_unpartitioned_window_over_telemetry(spark):
             if ", [], [" in line:
                 # Only the per-bucket total tables are ordered without a partition key.
                 assert "_rows" in line, line
+
+
+def test_forests_grow_on_tasks_of_bounded_size(spark, monkeypatch):
+    """A table beyond what the cores hold at that size gets more tasks, not larger ones."""
+    from welldeck.models import regression
+    tasks = []
+
+    class Pipeline:
+        def fit(self, df):
+            tasks.append(df.rdd.getNumPartitions())
+
+    monkeypatch.setattr(regression, "forest_pipeline", lambda *args, **params: Pipeline())
+    cores = spark.sparkContext.defaultParallelism
+    regression.fit_forest(spark.range((cores + 3) * 100_000), ["id"], "id", 5)
+    assert tasks == [cores + 3]
