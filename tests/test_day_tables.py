@@ -116,3 +116,16 @@ def test_intake_merges_later_feeds(spark, store):
     assert oil(intake.stored_table(spark, store, "production").read()) == {4: 8.0, 5: None}
     wells = intake.stored_table(spark, store, "wells").read().collect()
     assert {(r["well_id"], r["status"]) for r in wells} == {("W-1", "shut_in"), ("W-2", None)}
+
+
+def test_a_resolved_feed_is_merged_only_where_rows_are_stored(spark, table):
+    merged = []
+
+    def resolve(old, feed):
+        merged.append(old.count())
+        return production.build_current_production(old, feed)
+
+    table.merge(produced(spark, (10, "W-1", DAYS[2], 9.0)), resolve, resolved=True)
+    assert merged == [] and oil(table.read()) == {1: 5.0, 2: 6.0, 3: 7.0, 4: 8.0, 10: 9.0}
+    table.merge(produced(spark, (11, "W-1", DAYS[2], 1.0)), resolve, resolved=True)
+    assert merged == [1] and oil(table.read()) == {1: 5.0, 2: 6.0, 3: 7.0, 4: 8.0, 11: 1.0}

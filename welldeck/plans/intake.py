@@ -60,7 +60,7 @@ def take_in(spark: SparkSession, raw: RawTables | dict[str, DataFrame], root: st
         valid = rows[table].where(F.size("reasons") == 0).drop("reasons")
         kept = resolve_rows(table, valid.limit(0), valid).checkpoint()
         stored = kept.count()
-        stored_table(spark, root, table).merge(kept, lambda old, feed: resolve_rows(table, old, feed))
+        stored_table(spark, root, table).merge(kept, lambda old, feed: resolve_rows(table, old, feed), resolved=True)
         left = n["read"] - n["bad"] - stored
         replaced = left if table in UNIQUE_KEYS else 0
         return table, n["read"], n["bad"], left - replaced, replaced, stored

@@ -57,10 +57,12 @@ class DayTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def merge(self, feed: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> DayCommit:
+    def merge(self, feed: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame],
+              resolved: bool = False) -> DayCommit:
         """Store what ``resolve`` makes of the stored rows and those of ``feed``, on the days of ``feed``.
 
-        ``resolve`` decides within a day. Days that it does not change keep their files.
+        ``resolve`` decides within a day. Days that it does not change keep their files. A feed that
+        is ``resolved`` in itself, and stored, is taken as it is where none of its days has rows yet.
         """
         shared_dir(self.spark)
         day = F.date_format(self.date_col, "yyyy-MM-dd") if self.date_col else F.lit(None).cast("string")
@@ -68,9 +70,12 @@ class DayTable:
         held = [r["day"] or NO_DAY for r in feed.select(day.alias("day")).distinct().collect()]
         base = self.latest()
         while True:
-            old = self.read(base, held)
-            new = resolve(old, feed).select(*self.schema.fieldNames()).checkpoint()
-            changed = [r["day"] for r in changed_days(old, new, day).collect()]
+            if resolved and not any(d in base.folders for d in held):
+                new, changed = feed, held
+            else:
+                old = self.read(base, held)
+                new = resolve(old, feed).select(*self.schema.fieldNames()).checkpoint()
+                changed = [r["day"] for r in changed_days(old, new, day).collect()]
             if not changed:
                 return base
             folder = f"{self.root}/data/{uuid.uuid4().hex}"
