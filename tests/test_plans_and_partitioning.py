@@ -86,3 +86,15 @@ def test_forests_grow_on_tasks_of_bounded_size(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     regression.fit_forest(spark.range((cores + 3) * 100_000), ["id"], "id", 5)
     assert tasks == [cores + 3]
+
+
+def test_saved_isolation_forest_scores_on_tasks_of_bounded_size(spark):
+    """New readings beyond what the cores hold at that size get more tasks, not larger ones."""
+    import numpy as np
+    import pandas as pd
+    from welldeck.models.isolation import IsolationForestModel, grow_tree
+    nodes = pd.DataFrame(grow_tree(0, np.array([[0.0], [1.0]]), 42, 1),
+                         columns=["tree", "node", "feature", "threshold", "left", "right", "leaf_value"])
+    model = IsolationForestModel(nodes, ["id"], 2, cut=0.5)
+    cores = spark.sparkContext.defaultParallelism
+    assert model.transform(spark.range((cores + 3) * 100_000)).rdd.getNumPartitions() == cores + 3
